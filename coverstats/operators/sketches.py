@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverstats.session import ship_package
+
 _TOTAL_FLAG = "_is_total"
 
 
@@ -59,6 +61,7 @@ def frequent_items(items: DataFrame, item_col: str, phi: float) -> DataFrame:
         raise ValueError("phi must be in (0, 1]")
     capacity = int(math.ceil(4.0 / phi))
     schema = f"{item_col} string, count long, {_TOTAL_FLAG} boolean"
+    ship_package(items.sparkSession)
     parts = items.select(item_col).mapInPandas(_summarise(capacity, item_col), schema)
     parts = parts.persist()
     total = parts.where(F.col(_TOTAL_FLAG)).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("T"))

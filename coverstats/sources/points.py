@@ -31,6 +31,7 @@ def valid_points(
     id_col: str = "point_id",
     weight_col: str | None = None,
     dedupe: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The points that clustering accepts, as ``id, vec, weight, x0..``.
 
@@ -44,7 +45,7 @@ def valid_points(
         weight = F.col(weight_col).cast("bigint")
     else:
         weight = F.lit(1).cast("bigint")
-    pts = table.where(ok).select(F.col(id_col).cast("bigint").alias("id"), "vec", weight.alias("weight"))
+    pts = table.where(ok).select(F.col(id_col).cast("bigint").alias("id"), "vec", weight.alias("weight"), *keep)
     if dedupe:
         pts = pts.dropDuplicates(["id"])
     return with_coordinates(pts, dim)
