@@ -110,14 +110,16 @@ def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: i
     centers, balls, after = [], [], []
     while len(centers) < k and left > 0:
         c = int(np.argmax(ball))
-        newly = unc & cover[c]
+        newly = np.flatnonzero(unc & cover[c])
         centers.append(c)
         balls.append(int(round(ball[c])))
         left -= int(w[newly].sum())
         after.append(left)
-        if newly.any():
-            ball -= within[:, newly].astype(np.float64) @ wf[newly]
-            unc &= ~newly
+        # Distances are symmetric, so the balls containing a newly covered point are its row.
+        for s in range(0, len(newly), block):
+            rows = newly[s : s + block]
+            ball -= wf[rows] @ within[rows]
+        unc[newly] = False
     return centers, balls, after, left
 
 

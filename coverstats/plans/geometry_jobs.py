@@ -219,9 +219,3 @@ def kcenter_parameter_sweep(
     from coverstats.plans.reports import parameter_sweep
 
     return parameter_sweep(pickups(spark, tables_dir), PICKUP_DIM, ks, zs, partitions)
-
-
-def point_file_load(spark: SparkSession, tables_dir: str, dim: int = 2) -> DataFrame:
-    """Points read from raw point files, numbered by file order."""
-    pts, _ = src.load_point_lines(read_table(spark, tables_dir, "point_files"), dim)
-    return pts

@@ -11,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    It is taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). There
-    is no fallback to a machine-local folder: on a cluster that would not survive the loss of
-    an executor, so the caller must configure one.
+    It is taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). On a
+    cluster there is no fallback to a machine-local folder, which would not survive the loss
+    of an executor: the caller must configure one. Only a local-mode session without the
+    setting gets a private folder of its own.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for intermediate tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for intermediate tables"
+            )
+        # Single-machine sessions: every task runs on this machine, so a private folder here
+        # is as durable as the session itself.
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="coverstats-")
     spark.sparkContext.setCheckpointDir(d)
     return d
 
