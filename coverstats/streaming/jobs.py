@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,7 +90,9 @@ def start_nearest_center_stream(
     dedup state is bounded by the watermark). Invalid rows go to ``output/quarantine``.
     """
     cset = geo.centers_from_coordinates(centers)
-    deduped = points.withWatermark(time_col, duplicate_delay).dropDuplicatesWithinWatermark(["point_id"])
+    # Watermarks need TIMESTAMP; a wall-clock (NTZ) column is read in the session time zone.
+    timed = points.withColumn(time_col, F.col(time_col).cast("timestamp"))
+    deduped = timed.withWatermark(time_col, duplicate_delay).dropDuplicatesWithinWatermark(["point_id"])
 
     def publish(batch: DataFrame, epoch: int) -> None:
         ok = finite_vector(F.col("vec"), dim)
@@ -104,7 +106,9 @@ def start_nearest_center_stream(
 
 
 def read_assignments(spark, output: str) -> DataFrame:
-    return spark.read.schema("point_id bigint, center_rank int, distance double").parquet(os.path.join(output, "assignments"))
+    """Every assignment appended so far: ``point_id, center_rank, distance``."""
+    rows = spark.read.schema("point_id bigint, center_rank int, distance double").parquet(os.path.join(output, "assignments"))
+    return rows.select("point_id", "center_rank", "distance")
 
 
 def start_weekly_popularity_stream(
@@ -122,7 +126,7 @@ def start_weekly_popularity_stream(
     """
     kept = (
         lines.where(F.col("quantity") > 0)
-        .select("invoice_date", "product_id", customer_key("customer_id").alias("customer"))
+        .select(F.col("invoice_date").cast("timestamp").alias("invoice_date"), "product_id", customer_key("customer_id").alias("customer"))
         .where(F.col("customer").isNotNull())
         .withWatermark("invoice_date", lateness)
     )
@@ -148,16 +152,32 @@ def start_coreset_kcenter_stream(
     dim: int = 2,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """k-center with outliers over a stream: per-batch coresets, merged and re-solved.
-
-    Each micro-batch computes the coreset of its own valid points (buckets by point id) and
-    stores it under ``coresets/epoch=<id>``. The union of all stored coresets is itself a
-    weighted point set whose weights sum to the number of points so far; when it grows past
-    a bound it is reduced again by a weighted farthest-first traversal (a coreset of
-    coresets). Round 2 then runs on it and the centers are written to ``centers/epoch=<id>``.
+    """k-center with outliers over a stream: per-batch coresets, merged, reduced and re-solved.
+
+    Merge and reduce: the state after a micro-batch is one weighted coreset of everything so
+    far, stored as ``state/epoch=<id>``. A micro-batch takes the coreset of its own valid
+    points, adds it to the previous state, and when the union has more rows than one coreset
+    (L(k+z+1)) reduces it again with a weighted farthest-first traversal; the weights keep
+    summing to the number of points seen. Round 2 then runs on the state and the centers are
+    written to ``centers/epoch=<id>``. Every write is keyed by the micro-batch id, so a
+    replayed micro-batch rewrites the same files.
     """
     spark = points.sparkSession
-    core_schema = "bucket int, rank int, point_id bigint, weight bigint, " + ", ".join(f"x{i} double" for i in range(dim))
+    m = k + z + 1
+    xs = [f"x{i}" for i in range(dim)]
+    state_schema = "bucket int, rank int, point_id bigint, weight bigint, " + ", ".join(f"{c} double" for c in xs)
+
+    def previous_state(epoch: int) -> DataFrame | None:
+        path = os.path.join(output, "state")
+        try:
+            all_states = spark.read.schema(state_schema + ", epoch bigint").parquet(path)
+        except Exception:
+            return None
+        before = all_states.where(F.col("epoch") < epoch)
+        last = before.agg(F.max("epoch")).collect()[0][0]
+        if last is None:
+            return None
+        return before.where(F.col("epoch") == last).drop("epoch")
 
     def publish(batch: DataFrame, epoch: int) -> None:
         ok = finite_vector(F.col("vec"), dim)
@@ -166,22 +186,29 @@ def start_coreset_kcenter_stream(
             dim,
         ).dropDuplicates(["id"])
         core = cs.coreset(good, dim, k, z, buckets)
-        core.write.mode("overwrite").parquet(os.path.join(output, "coresets", f"epoch={epoch}"))
-        union = spark.read.schema(core_schema + ", epoch bigint").parquet(os.path.join(output, "coresets")).where(
-            F.col("epoch") <= epoch
-        )
-        m = k + z + 1
-        xs = [f"x{i}" for i in range(dim)]
-        # Order: by batch, then by the batch coreset's own (bucket, rank) order.
-        merged = union.select(
-            F.col("epoch").cast("int").alias("bucket"), (F.col("bucket") * m + F.col("rank")).alias("rank"), "point_id", "weight", *xs
+        prev = previous_state(epoch)
+        # Order: the earlier state first, then this batch's coreset, each in (bucket, rank) order.
+        parts = core.select(F.lit(1).alias("_part"), "bucket", "rank", "point_id", "weight", *xs)
+        if prev is not None:
+            parts = prev.select(F.lit(0).alias("_part"), "bucket", "rank", "point_id", "weight", *xs).unionByName(parts)
+        keyed = parts.select(
+            (F.col("_part").cast("bigint") * F.lit(1 << 40) + F.col("bucket").cast("bigint") * F.lit(1 << 20) + F.col("rank")).alias("id"),
+            "point_id",
+            "weight",
+            *xs,
+        ).persist()
+        if keyed.count() > buckets * m:
+            state = cs.coreset(keyed, dim, k, z, buckets, weighted=True, id_as_point=False)
+        else:
+            state = keyed.select(F.lit(0).alias("bucket"), F.col("id").alias("_ord"), "point_id", "weight", *xs).withColumn(
+                "rank", F.row_number().over(Window.orderBy("_ord")) - 1
+            ).drop("_ord")
+        state.select("bucket", "rank", "point_id", "weight", *xs).write.mode("overwrite").parquet(
+            os.path.join(output, "state", f"epoch={epoch}")
         )
-        if merged.count() > cs.MAX_LOCAL_SOLVER_ROWS:
-            keyed = merged.select(
-                (F.col("bucket").cast("bigint") * F.lit(1 << 32) + F.col("rank")).alias("id"), "point_id", "weight", *xs
-            )
-            merged = cs.coreset(keyed, dim, k, z, buckets, weighted=True, id_as_point=False)
-        solved = cs.solve_coresets(merged, dim, k, z, 2.0)
+        keyed.unpersist()
+        saved = spark.read.schema(state_schema).parquet(os.path.join(output, "state", f"epoch={epoch}"))
+        solved = cs.solve_coresets(saved, dim, k, z, 2.0)
         solved.select("rank", "point_id", "initial_guess", "final_guess", "n_guesses").write.mode("overwrite").parquet(
             os.path.join(output, "centers", f"epoch={epoch}")
         )
