@@ -190,12 +190,14 @@ def customers_in_several_countries(invoices: DataFrame) -> DataFrame:
     )
 
 
-def approx_product_popularity(invoices: DataFrame, country: str = ALL_COUNTRIES, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per product with HyperLogLog++ sketches.
+def approx_product_popularity(invoices: DataFrame, country: str = ALL_COUNTRIES, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per product with HyperLogLog sketches (DataSketches).
 
-    Each product's state is a fixed-size sketch, merged map-side, so memory does not grow with
-    the number of customers. ``rsd`` is the target relative standard deviation.
+    Each product keeps one sketch of at most 2**``lg_config_k`` registers, merged map-side, so
+    memory does not grow with the number of customers. Small sets stay in the sketch's exact
+    coupon mode, so few-customer products are counted (almost) exactly; large ones have a
+    relative standard error of about 1.04 / sqrt(2**lg_config_k).
     """
     kept = customer_purchases(invoices, country)
-    est = F.approx_count_distinct("customer", rsd)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k))
     return kept.groupBy("product_id").agg(F.greatest(est, F.lit(1)).cast("bigint").alias("popularity"))

@@ -139,7 +139,11 @@ def word_counts_by(lines: DataFrame, key: str, text_col: str = "text") -> DataFr
     return toks.groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.005, text_col: str = "text") -> DataFrame:
-    """One row: ``n_distinct_words_est`` from a HyperLogLog++ sketch of fixed size."""
-    est = F.approx_count_distinct("word", rsd).cast("bigint")
+def approx_vocabulary_size(lines: DataFrame, lg_config_k: int = 16, text_col: str = "text") -> DataFrame:
+    """One row: ``n_distinct_words_est`` from a fixed-size HyperLogLog sketch (DataSketches).
+
+    Sketches from separate inputs can be merged with ``hll_union_agg``, so the estimate can be
+    kept up to date without rescanning.
+    """
+    est = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)), F.lit(0)).cast("bigint")
     return words(lines, text_col).agg(est.alias("n_distinct_words_est"))
