@@ -93,32 +93,65 @@ class Search:
     n_guesses: int
 
 
-def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: int = 2048):
+def within_block(a: np.ndarray, b: np.ndarray, r: float, shift: np.ndarray | None = None) -> np.ndarray:
+    """Boolean matrix of ``distance(a[i], b[j]) <= r``, decided on the exact distance.
+
+    Squared distances are first estimated with one matrix product on coordinates shifted by
+    ``shift`` (translation does not change distances and keeps the estimate's rounding
+    small). Pairs clearly inside or outside the radius, by a margin about fifty times the
+    estimate's rounding error, are settled there; only pairs near the radius get the exact,
+    ordered computation that every other path uses.
+    """
+    sa = a - shift if shift is not None else a
+    sb = b - shift if shift is not None else b
+    na = np.einsum("ij,ij->i", sa, sa)
+    nb = np.einsum("ij,ij->i", sb, sb)
+    est = sa @ sb.T
+    est *= -2.0
+    est += na[:, None]
+    est += nb[None, :]
+    tol = 1e-12 * max(1.0, a.shape[1] / 8.0) * (float(na.max(initial=0.0)) + float(nb.max(initial=0.0))) + 1e-300
+    r2 = r * r
+    inside = est <= r2 - tol
+    unsure = est < r2 + tol
+    unsure &= ~inside
+    if unsure.any():
+        i, j = np.nonzero(unsure)
+        acc = None
+        for c in range(a.shape[1]):
+            diff = a[i, c] - b[j, c]
+            sq = diff * diff
+            acc = sq if acc is None else acc + sq
+        inside[i, j] = np.sqrt(acc) <= r
+    return inside
+
+
+def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: int = 1024):
+    """One greedy cover at radius ``r``: (centers, ball weights, weight left after each, left).
+
+    Memory is O(block x n): ball weights are computed block by block, a chosen center's cover
+    is one row of distances, and the balls that lose weight are found from the rows of the
+    newly covered points (distances are symmetric).
+    """
     n = len(x)
     r_min = (1.0 + 2.0 * alpha) * r
     r_max = (3.0 + 4.0 * alpha) * r
-    within = np.zeros((n, n), dtype=bool)
-    cover = np.zeros((n, n), dtype=bool)
-    for s in range(0, n, block):
-        d = distance_block(x[s : s + block], x)
-        within[s : s + block] = d <= r_min
-        cover[s : s + block] = d <= r_max
     wf = w.astype(np.float64)
     unc = np.ones(n, dtype=bool)
     left = int(w.sum())
-    ball = np.concatenate([within[s : s + block].astype(np.float64) @ wf for s in range(0, n, block)])
+    mid = x.mean(axis=0) if n else None
+    ball = np.concatenate([within_block(x[s : s + block], x, r_min, mid) @ wf for s in range(0, n, block)])
     centers, balls, after = [], [], []
     while len(centers) < k and left > 0:
         c = int(np.argmax(ball))
-        newly = np.flatnonzero(unc & cover[c])
+        newly = np.flatnonzero(unc & (distances_to(x, x[c]) <= r_max))
         centers.append(c)
         balls.append(int(round(ball[c])))
         left -= int(w[newly].sum())
         after.append(left)
-        # Distances are symmetric, so the balls containing a newly covered point are its row.
         for s in range(0, len(newly), block):
             rows = newly[s : s + block]
-            ball -= wf[rows] @ within[rows]
+            ball -= wf[rows] @ within_block(x[rows], x, r_min, mid)
         unc[newly] = False
     return centers, balls, after, left
 
