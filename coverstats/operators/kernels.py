@@ -126,12 +126,22 @@ def within_block(a: np.ndarray, b: np.ndarray, r: float, shift: np.ndarray | Non
     return inside
 
 
-def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: int = 1024):
+def _map(fn, items: list, threads: int) -> list:
+    """Apply ``fn`` to ``items`` on ``threads`` threads (NumPy releases the GIL in the heavy parts)."""
+    if threads <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as ex:
+        return list(ex.map(fn, items))
+
+
+def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: int = 1024, threads: int = 1):
     """One greedy cover at radius ``r``: (centers, ball weights, weight left after each, left).
 
-    Memory is O(block x n): ball weights are computed block by block, a chosen center's cover
-    is one row of distances, and the balls that lose weight are found from the rows of the
-    newly covered points (distances are symmetric).
+    Memory is O(threads x block x n): ball weights are computed block by block, a chosen
+    center's cover is one row of distances, and the balls that lose weight are found from the
+    rows of the newly covered points (distances are symmetric).
     """
     n = len(x)
     r_min = (1.0 + 2.0 * alpha) * r
@@ -140,7 +150,9 @@ def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: i
     unc = np.ones(n, dtype=bool)
     left = int(w.sum())
     mid = x.mean(axis=0) if n else None
-    ball = np.concatenate([within_block(x[s : s + block], x, r_min, mid) @ wf for s in range(0, n, block)])
+    starts = list(range(0, n, block))
+    parts = _map(lambda s: within_block(x[s : s + block], x, r_min, mid) @ wf, starts, threads)
+    ball = np.concatenate(parts) if parts else np.zeros(0)
     centers, balls, after = [], [], []
     while len(centers) < k and left > 0:
         c = int(np.argmax(ball))
@@ -149,9 +161,9 @@ def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: i
         balls.append(int(round(ball[c])))
         left -= int(w[newly].sum())
         after.append(left)
-        for s in range(0, len(newly), block):
-            rows = newly[s : s + block]
-            ball -= wf[rows] @ within_block(x[rows], x, r_min, mid)
+        chunks = [newly[s : s + block] for s in range(0, len(newly), block)]
+        for dec in _map(lambda rows: wf[rows] @ within_block(x[rows], x, r_min, mid), chunks, threads):
+            ball -= dec
         unc[newly] = False
     return centers, balls, after, left
 
@@ -170,7 +182,7 @@ def _min_pair(x: np.ndarray, positive_only: bool, block: int = 2048) -> float:
     return best
 
 
-def greedy_search(x: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float) -> Search:
+def greedy_search(x: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float, threads: int = 1) -> Search:
     """Weighted k-center with outliers on a bounded point set (rows already in order).
 
     The first radius is half the smallest distance among the first min(n, k+z+1) rows. A
@@ -187,7 +199,7 @@ def greedy_search(x: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float) ->
     r = r0
     guesses = 1
     while True:
-        centers, balls, after, left = cover(x, w, k, r, alpha)
+        centers, balls, after, left = cover(x, w, k, r, alpha, threads=threads)
         if left <= z:
             return Search(centers, balls, after, r0, r, guesses)
         guesses += 1

@@ -73,3 +73,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def kernel_threads(spark: SparkSession) -> int:
+    """Threads a single NumPy kernel task may use.
+
+    ``spark.coverstats.kernel.threads`` when set; otherwise the cores of one task
+    (``spark.task.cpus``), or all local cores in a local-mode session.
+    """
+    conf = spark.conf.get("spark.coverstats.kernel.threads", None)
+    if conf:
+        return max(1, int(conf))
+    if spark.sparkContext.master.startswith("local"):
+        return max(1, spark.sparkContext.defaultParallelism)
+    return max(1, int(spark.sparkContext.getConf().get("spark.task.cpus", "1")))
