@@ -139,31 +139,55 @@ def _map(fn, items: list, threads: int) -> list:
 def cover(x: np.ndarray, w: np.ndarray, k: int, r: float, alpha: float, block: int = 1024, threads: int = 1):
     """One greedy cover at radius ``r``: (centers, ball weights, weight left after each, left).
 
-    Memory is O(threads x block x n): ball weights are computed block by block, a chosen
-    center's cover is one row of distances, and the balls that lose weight are found from the
-    rows of the newly covered points (distances are symmetric).
+    Rows are processed sorted by their first coordinate: two points within the radius differ
+    by at most the radius there, so each block of rows is only compared with a contiguous
+    window of columns, which makes small radii nearly linear. Ties still go to the earliest
+    row of the input order. Memory is O(threads x block x n): a chosen center's cover is one
+    row of distances, and the balls that lose weight are found from the rows of the newly
+    covered points (distances are symmetric).
     """
     n = len(x)
     r_min = (1.0 + 2.0 * alpha) * r
     r_max = (3.0 + 4.0 * alpha) * r
-    wf = w.astype(np.float64)
+    order = np.argsort(x[:, 0], kind="stable") if n else np.zeros(0, dtype=np.int64)
+    xs = x[order]
+    key = xs[:, 0] if n else np.zeros(0)
+    wf = w[order].astype(np.float64)
+    pad = r_min * 1e-9 + 1e-300
+
+    def window(lo_val: float, hi_val: float) -> tuple[int, int]:
+        lo = int(np.searchsorted(key, lo_val - r_min - pad, side="left"))
+        hi = int(np.searchsorted(key, hi_val + r_min + pad, side="right"))
+        return lo, hi
+
+    mid = x.mean(axis=0) if n else None
+
+    def ball_part(s: int) -> np.ndarray:
+        rows = xs[s : s + block]
+        lo, hi = window(rows[0, 0], rows[-1, 0])
+        return within_block(rows, xs[lo:hi], r_min, mid) @ wf[lo:hi]
+
+    def decrement(rows: np.ndarray):
+        lo, hi = window(key[rows[0]], key[rows[-1]])
+        return lo, hi, wf[rows] @ within_block(xs[rows], xs[lo:hi], r_min, mid)
+
     unc = np.ones(n, dtype=bool)
     left = int(w.sum())
-    mid = x.mean(axis=0) if n else None
-    starts = list(range(0, n, block))
-    parts = _map(lambda s: within_block(x[s : s + block], x, r_min, mid) @ wf, starts, threads)
+    parts = _map(ball_part, list(range(0, n, block)), threads)
     ball = np.concatenate(parts) if parts else np.zeros(0)
     centers, balls, after = [], [], []
     while len(centers) < k and left > 0:
-        c = int(np.argmax(ball))
-        newly = np.flatnonzero(unc & (distances_to(x, x[c]) <= r_max))
-        centers.append(c)
-        balls.append(int(round(ball[c])))
-        left -= int(w[newly].sum())
+        best = ball.max()
+        tied = np.flatnonzero(ball == best)
+        c = int(tied[np.argmin(order[tied])])
+        newly = np.flatnonzero(unc & (distances_to(xs, xs[c]) <= r_max))
+        centers.append(int(order[c]))
+        balls.append(int(round(best)))
+        left -= int(wf[newly].sum())
         after.append(left)
         chunks = [newly[s : s + block] for s in range(0, len(newly), block)]
-        for dec in _map(lambda rows: wf[rows] @ within_block(x[rows], x, r_min, mid), chunks, threads):
-            ball -= dec
+        for lo, hi, dec in _map(decrement, chunks, threads):
+            ball[lo:hi] -= dec
         unc[newly] = False
     return centers, balls, after, left
 
