@@ -144,11 +144,29 @@ def approx_kcenter_objective(points: DataFrame, centers: list[Center], dim: int,
 
 
 def _eccentricities(points: DataFrame, batch: list[tuple[float, ...]], dim: int) -> list[float]:
-    """Largest distance from each point of ``batch`` (a bounded list) to any point."""
-    x = coords(dim)
-    aggs = [F.max(euclidean_to(x, p)).alias(f"e{j}") for j, p in enumerate(batch)]
-    row = points.agg(*aggs).collect()[0]
-    return [float(row[f"e{j}"]) for j in range(len(batch))]
+    """Largest distance from each point of ``batch`` (a bounded list) to any point.
+
+    Each partition computes its partial maxima with NumPy over Arrow batches (one row per
+    batch point), and Spark takes the maximum per batch point.
+    """
+    import pandas as pd
+
+    from coverstats.operators.kernels import distance_block
+
+    targets = np.array(batch, dtype=np.float64)
+    xs = [f"x{i}" for i in range(dim)]
+
+    def partial(frames):
+        best = np.full(len(targets), -np.inf)
+        for pdf in frames:
+            if len(pdf):
+                best = np.maximum(best, distance_block(targets, pdf[xs].to_numpy(dtype=np.float64)).max(axis=1))
+        yield pd.DataFrame({"j": np.arange(len(targets), dtype=np.int32), "e": best})
+
+    ship_package(points.sparkSession)
+    rows = points.select(*xs).mapInPandas(partial, "j int, e double").groupBy("j").agg(F.max("e").alias("e")).collect()
+    found = {r["j"]: float(r["e"]) for r in rows}
+    return [found[j] for j in range(len(batch))]
 
 
 def diameter_value(points: DataFrame, dim: int, batch_size: int = 256, sweeps: int = 4) -> float:
