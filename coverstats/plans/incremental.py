@@ -80,12 +80,14 @@ def upsert_popularity(
     pairs_path = os.path.join(root, "state")
     for group in _chunks(pending, batches_per_pass):
         rows = customer_purchases(invoices.where(F.col(batch_col).isin(group)))
-        first = rows.groupBy("product_id", "customer").agg(F.min(batch_col).alias("batch"))
+        first = rows.groupBy("product_id", "customer").agg(F.min(batch_col).alias("batch")).persist()
+        fresh = first
         if _exists(spark, pairs_path):
-            seen = _committed_pairs(spark, pairs_path, log)
-            first = first.join(seen.select("product_id", "customer"), ["product_id", "customer"], "left_anti")
+            seen = _committed_pairs(spark, pairs_path, log).select("product_id", "customer")
+            fresh = _new_pairs(first, seen)
         # Only the partitions of these batches are replaced, so a repeated pass rewrites the same files.
-        first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(pairs_path)
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(pairs_path)
+        first.unpersist()
         old = log.latest_table(POPULARITY_SCHEMA)
         totals = (
             spark.read.schema("product_id string, customer bigint, batch date")
@@ -104,6 +106,24 @@ def upsert_popularity(
     return log.latest_table(POPULARITY_SCHEMA)
 
 
+# A pass's distinct pairs are broadcast up to this many rows (counted first).
+MAX_BROADCAST_PAIRS = 2_000_000
+
+
+def _new_pairs(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Pairs of ``batch`` not in ``seen`` (the committed history).
+
+    When the batch is small, it is broadcast: a semi-join marks the pairs the history already
+    has while the history is only scanned, never shuffled; the anti-join that follows
+    involves the batch alone. A large batch uses a shuffled anti-join.
+    """
+    keys = ["product_id", "customer"]
+    if batch.count() <= MAX_BROADCAST_PAIRS:
+        known = seen.join(F.broadcast(batch.select(*keys)), keys, "left_semi").distinct()
+        return batch.join(known, keys, "left_anti")
+    return batch.join(seen, keys, "left_anti")
+
+
 def _committed_pairs(spark: SparkSession, pairs_path: str, log: BatchLog) -> DataFrame:
     applied = log.applied()
     pairs = spark.read.schema("product_id string, customer bigint, batch date").parquet(pairs_path)
