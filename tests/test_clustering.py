@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
@@ -174,3 +175,18 @@ def test_coreset_rounds_match_kernel(spark, monkeypatch):
     monkeypatch.setattr(cs, "MAX_GROUP_ROWS", 0)
     got = sorted((r["bucket"], r["rank"], r["point_id"], r["weight"]) for r in cs.coreset(df, 2, 2, 3, 3).collect())
     assert got == want
+
+
+def test_grouped_multi_size_rounds_match_kernel(spark, monkeypatch):
+    rng = np.random.default_rng(17)
+    coords = [tuple(p) for p in rng.normal(size=(240, 2)).round(2)]
+    weights = [int(v) for v in rng.integers(1, 4, size=240)]
+    df = points_df(spark, coords, weights).withColumn("g", (F.col("id") % 3).cast("int"))
+
+    def run():
+        core = cs.coreset(df, 2, 2, 3, 2, group_cols=[("g", "int")], sizes=[3, 6], weighted=True)
+        return sorted((r["g"], r["m"], r["bucket"], r["rank"], r["point_id"], r["weight"]) for r in core.collect())
+
+    want = run()
+    monkeypatch.setattr(cs, "MAX_GROUP_ROWS", 0)
+    assert run() == want
