@@ -203,8 +203,7 @@ def daily_pickup_centers(spark: SparkSession, tables_dir: str, k: int = 10, z: i
     table = read_table(spark, tables_dir, PICKUPS)
     pts = src.valid_points(table, PICKUP_DIM, keep=("pickup_at",))
     pts = pts.withColumn("day", F.to_date("pickup_at")).drop("pickup_at")
-    cores = cs.coreset(pts, PICKUP_DIM, k, z, partitions, group_cols=[("day", "date")])
-    solved = cs.solve_coresets(cores, PICKUP_DIM, k, z, 2.0, group_cols=[("day", "date")])
+    solved = cs.two_round_per_group(pts, PICKUP_DIM, k, z, partitions, [("day", "date")])
     return solved.select("day", "rank", "point_id")
 
 

@@ -139,3 +139,18 @@ def test_collapsed_positions_search(spark):
         groups.setdefault((float(p[0]), float(p[1])), []).append(i)
     weighted = sorted((min(v), k, len(v)) for k, v in groups.items())
     assert [p.id for p in res.centers] == py_search(weighted, 3, 5, 0.0)[0]
+
+
+@pytest.mark.parametrize("fused", [True, False])
+def test_two_round_per_group(spark, monkeypatch, fused):
+    if not fused:
+        monkeypatch.setattr(cs, "MAX_GROUP_ROWS", 0)
+    groups = {g: make_points(20 + g, 70) for g in range(3)}
+    rows = [(g, i, w, *c) for g, pts in groups.items() for i, c, w in pts]
+    df = spark.createDataFrame(rows, "g int, id bigint, weight bigint, x0 double, x1 double")
+    solved = cs.two_round_per_group(df, 2, 3, 2, 2, [("g", "int")]).collect()
+    for g, pts in groups.items():
+        mine = sorted((r for r in solved if r["g"] == g), key=lambda r: r["rank"])
+        ids, r0, r, guesses = py_two_round(pts, 3, 2, 2)
+        assert [r["point_id"] for r in mine] == ids
+        assert (mine[0]["initial_guess"], mine[0]["final_guess"], mine[0]["n_guesses"]) == (r0, r, guesses)
