@@ -3,8 +3,8 @@
 Both tables live in a folder and follow one protocol:
 
 - ``log/``: one row per applied batch, written last (the commit record);
-- ``state/batch=<b>``: what the batch added to the state (new product-customer pairs, or the
-  batch's word counts), written before the commit record;
+- ``state/<pass>``: what a pass added to the state (the new product-customer pairs with the
+  batch that first had them, or a batch's word counts), written before the commit record;
 - ``table/batch=<b>``: the merged table after the batch (a full snapshot, keyed).
 
 A batch is applied only if the log has no record of it, so applying a batch twice changes
@@ -33,17 +33,24 @@ class BatchLog:
         self.root = root
         self.batch_type = batch_type
 
-    def applied(self) -> list:
-        """Applied batches, in order (the log holds one row per batch)."""
+    def _log(self) -> list:
         p = os.path.join(self.root, "log")
         if not _exists(self.spark, p):
             return []
-        log = self.spark.read.schema(f"batch {self.batch_type}").option("recursiveFileLookup", "true").parquet(p)
-        return sorted(r["batch"] for r in log.distinct().collect())
+        log = self.spark.read.schema(f"batch {self.batch_type}, part string").option("recursiveFileLookup", "true").parquet(p)
+        return log.distinct().collect()
+
+    def applied(self) -> list:
+        """Applied batches, in order (the log holds one row per batch)."""
+        return sorted(r["batch"] for r in self._log())
+
+    def parts(self) -> list[str]:
+        """The state folders written by committed passes."""
+        return sorted({r["part"] for r in self._log() if r["part"]})
 
-    def commit(self, batches: Sequence) -> None:
-        """Record ``batches`` as applied, in one small file named after the last of them."""
-        rows = self.spark.createDataFrame([(b,) for b in batches], f"batch {self.batch_type}")
+    def commit(self, batches: Sequence, part: str | None = None) -> None:
+        """Record ``batches`` as applied (with the state folder holding them) in one small file."""
+        rows = self.spark.createDataFrame([(b, part) for b in batches], f"batch {self.batch_type}, part string")
         rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, "log", f"upto-{batches[-1]}"))
 
     def latest_table(self, schema: str) -> DataFrame:
@@ -77,24 +84,22 @@ def upsert_popularity(
     pending = [r[0] for r in invoices.select(batch_col).distinct().orderBy(batch_col).collect()]
     done = set(log.applied())
     pending = [b for b in pending if b not in done]
-    pairs_path = os.path.join(root, "state")
     for group in _chunks(pending, batches_per_pass):
         rows = customer_purchases(invoices.where(F.col(batch_col).isin(group)))
         first = rows.groupBy("product_id", "customer").agg(F.min(batch_col).alias("batch")).persist()
         fresh = first
-        if _exists(spark, pairs_path):
-            seen = _committed_pairs(spark, pairs_path, log).select("product_id", "customer")
-            fresh = _new_pairs(first, seen)
-        # Only the partitions of these batches are replaced, so a repeated pass rewrites the same files.
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(pairs_path)
+        seen = _committed_pairs(spark, root, log)
+        if seen is not None:
+            fresh = _new_pairs(first, seen.select("product_id", "customer"))
+        # One folder per pass, named by its batch range; only folders named in the log are read,
+        # so a pass that stopped before its commit leaves nothing visible.
+        part = f"{group[0]}_{group[-1]}"
+        part_path = os.path.join(root, "state", part)
+        fresh.write.mode("overwrite").parquet(part_path)
         first.unpersist()
         old = log.latest_table(POPULARITY_SCHEMA)
         totals = (
-            spark.read.schema("product_id string, customer bigint, batch date")
-            .parquet(pairs_path)
-            .where(F.col("batch").isin(group))
-            .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("_add"))
+            spark.read.schema(PAIRS_SCHEMA).parquet(part_path).groupBy("product_id").agg(F.count(F.lit(1)).alias("_add"))
         )
         last = group[-1]
         table = (
@@ -102,7 +107,7 @@ def upsert_popularity(
             .select("product_id", (F.coalesce("popularity", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("popularity"))
         )
         table.write.mode("overwrite").parquet(os.path.join(root, "table", f"batch={last}"))
-        log.commit(group)
+        log.commit(group, part)
     return log.latest_table(POPULARITY_SCHEMA)
 
 
@@ -124,19 +129,22 @@ def _new_pairs(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return batch.join(seen, keys, "left_anti")
 
 
-def _committed_pairs(spark: SparkSession, pairs_path: str, log: BatchLog) -> DataFrame:
-    applied = log.applied()
-    pairs = spark.read.schema("product_id string, customer bigint, batch date").parquet(pairs_path)
-    if not applied:
-        return pairs.limit(0)
-    listing = spark.createDataFrame([(b,) for b in applied], "batch date")
-    # One row per applied batch: a small listing.
-    return pairs.join(F.broadcast(listing), "batch", "left_semi")
+PAIRS_SCHEMA = "product_id string, customer bigint, batch date"
+
+
+def _committed_pairs(spark: SparkSession, root: str, log: BatchLog) -> DataFrame | None:
+    """Every pair counted by a committed pass, with the batch that first had it."""
+    parts = log.parts()
+    if not parts:
+        return None
+    return spark.read.schema(PAIRS_SCHEMA).parquet(*[os.path.join(root, "state", p) for p in parts])
 
 
 def popularity_as_of(root: str, spark: SparkSession, batch) -> DataFrame:
     """The popularity table as it stood after ``batch``: pairs first seen up to that batch."""
-    pairs = spark.read.schema("product_id string, customer bigint, batch date").parquet(os.path.join(root, "state"))
+    pairs = _committed_pairs(spark, root, BatchLog(spark, root, "date"))
+    if pairs is None:
+        return spark.createDataFrame([], POPULARITY_SCHEMA)
     return pairs.where(F.col("batch") <= F.lit(batch)).groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
