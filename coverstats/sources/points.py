@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from coverstats.functions.vectors import coordinate_columns, finite_vector, vector_element
 
-POINT_COLUMNS = ("id", "vec", "weight")
-
-
 def coords(dim: int, prefix: str = "x") -> list[Column]:
     """Column references ``x0 .. x{dim-1}`` of a point set."""
     return [F.col(f"{prefix}{i}") for i in range(dim)]
@@ -118,7 +115,6 @@ def load_point_lines(files: DataFrame, dim: int = 2) -> tuple[DataFrame, DataFra
 
 
 __all__ = [
-    "POINT_COLUMNS",
     "coords",
     "with_coordinates",
     "valid_points",
