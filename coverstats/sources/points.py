@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverstats.functions.vectors import coordinate_columns, finite_vector, vector_element
+from coverstats.functions.vectors import coordinate_columns, finite_vector
 
 def coords(dim: int, prefix: str = "x") -> list[Column]:
     """Column references ``x0 .. x{dim-1}`` of a point set."""
@@ -121,5 +121,4 @@ __all__ = [
     "point_validation",
     "parse_point_line",
     "load_point_lines",
-    "vector_element",
 ]
