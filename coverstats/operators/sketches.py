@@ -70,7 +70,8 @@ def frequent_items(items: DataFrame, item_col: str, phi: float) -> DataFrame:
     cut_rows = merged.orderBy(F.col("c").desc()).limit(capacity + 1).collect()
     cut = cut_rows[-1]["c"] if len(cut_rows) > capacity else 0
     t = total.collect()[0]["T"]
-    parts.unpersist()
+    # The result below still reads the cached summaries, so they stay cached; Spark releases
+    # them once the returned DataFrame is no longer referenced.
     threshold = 0.75 * phi * t
     est = (F.col("c") - F.lit(cut)).cast("bigint")
     return merged.select(item_col, est.alias("n_est")).where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(threshold)))
