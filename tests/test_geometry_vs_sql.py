@@ -43,3 +43,9 @@ def test_upsert_applied_twice_changes_nothing(spark, sf0001, workdir):
     a = sorted(load_jobs.popularity_table_upsert(spark, sf0001, target=workdir).collect())
     b = sorted(load_jobs.popularity_table_upsert(spark, sf0001, target=workdir).collect())
     assert a == b
+
+
+def test_point_load_twice_adds_nothing(spark, sf0001, workdir):
+    first = sorted(tuple(r) for r in load_jobs.point_file_load(spark, sf0001, target=workdir).collect())
+    again = sorted(tuple(r) for r in load_jobs.point_file_load(spark, sf0001, target=workdir).collect())
+    assert first == again and len(first) > 0
