@@ -40,9 +40,10 @@ def choose_bands(similarity: float, recall: float, most: int = MOST_HASHES) -> t
     best = None
     for rows in range(1, most + 1):
         chance = similarity**rows
-        bands = 1 if chance >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - chance))
-        if bands * rows <= most:
-            best = bands, rows
+        bands = 1 if chance >= 1 else math.ceil(math.log(1 - recall) / math.log1p(-chance))
+        if bands * rows > most:
+            break
+        best = bands, rows
     if best is None:
         raise ValueError("no band layout reaches this recall")
     return best

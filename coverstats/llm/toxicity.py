@@ -6,7 +6,7 @@ neighbouring grades: all thresholds share the weights. The result is the expecte
 the most probable one. Weights come from about ``per_grade`` labelled texts of each grade,
 weighted by how many texts the grade really has.
 
-Null and empty texts have no features and get the lowest score. Texts without a grade are not
+Null and empty texts get the lowest grade. Texts without a grade are not
 learned from; texts labelled twice count twice. With fewer than two grades to learn from, all
 severities equal that grade, or 0 without any.
 """
@@ -36,7 +36,9 @@ class SeverityModel(NamedTuple):
     def grade_probabilities(self, column: pa.Array) -> np.ndarray:
         (found,), offsets = grams(column, ORDERS, BITS)
         score = group_sums(self.weights[found].astype(np.float64), offsets)
-        return _probabilities(score, self.thresholds)
+        found = _probabilities(score, self.thresholds)
+        found[np.diff(offsets) == 0] = np.arange(len(self.grades)) == 0
+        return found
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
