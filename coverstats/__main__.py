@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     for p in args.param:
         name, _, value = p.partition("=")
         params[name] = parse_value(value)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("coverstats").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"coverstats-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables, **params)
     if args.out:

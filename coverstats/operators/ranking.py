@@ -20,8 +20,8 @@ from coverstats.session import shared_dir
 _LOW_BITS = (1 << 33) - 1
 
 
-def rank_by(df: DataFrame, order: Sequence[Column | str], name: str = "rank", start: int = 1) -> DataFrame:
-    """Add an INT column ``name`` numbering rows from ``start`` in ``order`` (ties: arbitrary).
+def rank_by(df: DataFrame, order: Sequence[Column | str], name: str = "rank", start: int = 1, kind: str = "int") -> DataFrame:
+    """Add a column ``name`` of type ``kind`` numbering rows from ``start`` in ``order`` (ties: arbitrary).
 
     Use an order that is total (unique keys) for a deterministic result.
     """
@@ -36,7 +36,7 @@ def rank_by(df: DataFrame, order: Sequence[Column | str], name: str = "rank", st
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     out = ordered.join(F.broadcast(offsets), part == F.col("_part"))
     pos = F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)
-    return out.withColumn(name, pos.cast("int")).drop("_mid", "_part", "_off")
+    return out.withColumn(name, pos.cast(kind)).drop("_mid", "_part", "_off")
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], name: str = "rank") -> DataFrame:

@@ -70,7 +70,7 @@ def document_word_totals(lines: DataFrame, doc_col: str = "doc_id", text_col: st
     Both sides are aggregated by document, so they arrive hash-partitioned on ``doc_id`` and
     the join needs no further shuffle.
     """
-    per_line = lines.select(doc_col, F.coalesce(F.size(split_words(text_col)), F.lit(0)).alias("_nw"))
+    per_line = lines.select(doc_col, F.when(F.col(text_col).isNull(), 0).otherwise(F.size(split_words(text_col))).alias("_nw"))
     totals = per_line.groupBy(doc_col).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("_nw").cast("bigint").alias("n_words")
     )

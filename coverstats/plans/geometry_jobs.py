@@ -14,7 +14,7 @@ from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
 from coverstats.operators import kcenter as kc
 from coverstats.operators.rangejoin import ball_weights as range_ball_weights
-from coverstats.session import read_table
+from coverstats.session import new_work_path, read_table
 from coverstats.sources import points as src
 
 PICKUPS, PICKUP_DIM = "pickups", 2
@@ -191,11 +191,14 @@ def coreset_kcenter(spark: SparkSession, tables_dir: str, k: int = 10, z: int =
     return _centers_frame(spark, [(r, i) for r, i, _ in centers])
 
 
-def coreset_kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 100, partitions: int = 16) -> DataFrame:
-    """Diagnostics of the two-round job, with the objective over all pickups."""
+def coreset_kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 100, partitions: int = 16, target: str | None = None) -> DataFrame:
+    """Diagnostics of the two-round job, with the objective over all pickups.
+
+    The time of each part is logged and written under ``target``.
+    """
     from coverstats.plans.reports import coreset_kcenter_report
 
-    return coreset_kcenter_report(pickups(spark, tables_dir), PICKUP_DIM, k, z, partitions).summary
+    return coreset_kcenter_report(pickups(spark, tables_dir), PICKUP_DIM, k, z, partitions, output_dir=target or new_work_path(spark, "kcenter-report")).summary
 
 
 def daily_pickup_centers(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, partitions: int = 4) -> DataFrame:

@@ -82,7 +82,7 @@ FROM f a JOIN f b ON sqrt({_D8}) <= 20.0 GROUP BY a.id
 """
 
 _POINT_FIELDS = """
-list_transform(string_split(regexp_replace(trim(line, ' '), '[ ,]+$', ''), ','), lambda f: trim(f, ' '))
+list_transform(string_split(regexp_replace(trim(line, ' '), ',+$', ''), ','), lambda f: trim(f, ' '))
 """
 
 POINTS_FROM_FILES_SQL = f"""
@@ -104,7 +104,7 @@ c AS (
     CASE WHEN regexp_full_match(trim(f[4], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[4], ' ') AS INTEGER) END AS qty,
     CASE WHEN regexp_full_match(f[5], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
          THEN TRY_STRPTIME(f[5], '%Y-%m-%d %H:%M:%S') END AS ts,
-    CASE WHEN regexp_full_match(trim(f[6], ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+    CASE WHEN regexp_full_match(f[6], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
          THEN TRY_CAST(trim(f[6], ' ') AS DOUBLE) END AS price
   FROM p
 ),

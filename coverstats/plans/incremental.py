@@ -1,148 +1,113 @@
-"""Tables kept current by merging batches of new rows, with an applied-batch log.
+"""Tables kept current by merging batches of new rows, with a log of commits.
 
 Both tables live in a folder and follow one protocol:
 
-- ``log/``: one row per applied batch, written last (the commit record);
-- ``state/<pass>``: what a pass added to the state (the new product-customer pairs with the
-  batch that first had them, or a batch's word counts), written before the commit record;
-- ``table/batch=<b>``: the merged table after the batch (a full snapshot, keyed).
+- ``state/<commit>``: what a pass added to the state (new product-customer pairs with the batch
+  that first had them, or a batch's word counts);
+- ``table/<commit>``: the merged table after the pass;
+- ``log/<commit>``: written last, with the batches of the pass and how many rows each had.
 
-A batch is applied only if the log has no record of it, so applying a batch twice changes
-nothing, and a run that stopped resumes at the first batch without a record (a half-written
-batch is simply written again). Several pending batches can be merged in one Spark pass
-(``batches_per_pass``): each batch's new pairs are still told apart by their first batch, and
-the log records every batch, so the result after any batch is the one sequential merging gives.
+Commits are numbered in the order in which they happen, and the table of the last commit is
+the current one, so batches may arrive in any order. A batch is merged if the log does not have
+it, or has it with fewer rows than it has now: a day that was still filling is merged again,
+which adds only what is new. Applying a batch twice changes nothing, and a run that stopped
+resumes at the first batch without a record.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstats.operators.retail import customer_purchases
 from coverstats.operators.words import word_counts
-from coverstats.plans.loading import _exists
+from coverstats.session import path_exists
 
 
 class BatchLog:
     def __init__(self, spark: SparkSession, root: str, batch_type: str):
         self.spark = spark
         self.root = root
-        self.batch_type = batch_type
+        self.schema = f"batch {batch_type}, n_rows bigint, commit bigint"
 
     def _log(self) -> list:
         p = os.path.join(self.root, "log")
-        if not _exists(self.spark, p):
+        if not path_exists(self.spark, p):
             return []
-        log = self.spark.read.schema(f"batch {self.batch_type}, part string").option("recursiveFileLookup", "true").parquet(p)
-        return log.distinct().collect()
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(p).collect()
 
-    def applied(self) -> list:
-        """Applied batches, in order (the log holds one row per batch)."""
-        return sorted(r["batch"] for r in self._log())
+    def last_rows(self) -> dict:
+        """For each batch, its latest commit and the rows it had then."""
+        return {r["batch"]: r for r in sorted(self._log(), key=lambda r: r["commit"])}
 
-    def parts(self) -> list[str]:
-        """The state folders written by committed passes."""
-        return sorted({r["part"] for r in self._log() if r["part"]})
+    def commits(self) -> list[int]:
+        return sorted({r["commit"] for r in self._log()})
 
-    def commit(self, batches: Sequence, part: str | None = None) -> None:
-        """Record ``batches`` as applied (with the state folder holding them) in one small file."""
-        rows = self.spark.createDataFrame([(b, part) for b in batches], f"batch {self.batch_type}, part string")
-        rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, "log", f"upto-{batches[-1]}"))
+    def path(self, kind: str, commit: int) -> str:
+        return os.path.join(self.root, kind, f"{commit:08d}")
 
-    def latest_table(self, schema: str) -> DataFrame:
-        applied = self.applied()
-        if not applied:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(os.path.join(self.root, "table", f"batch={applied[-1]}"))
+    def pending(self, rows: DataFrame, batch_col: str) -> list[tuple]:
+        """Batches of ``rows`` with rows that the log does not have yet, in order, with their sizes."""
+        known = self.last_rows()
+        sizes = rows.groupBy(batch_col).count().orderBy(batch_col).collect()
+        return [(b, n) for b, n in sizes if b is not None and (b not in known or known[b]["n_rows"] < n)]
 
+    def commit(self, batches: list[tuple], number: int) -> None:
+        rows = self.spark.createDataFrame([(b, n, number) for b, n in batches], self.schema)
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path("log", number))
 
-def _chunks(items: list, size: int):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
+    def latest_table(self, schema: str) -> DataFrame:
+        commits = self.commits()
+        if not commits:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path("table", commits[-1]))
 
 
 POPULARITY_SCHEMA = "product_id string, popularity bigint"
+PAIRS_SCHEMA = "product_id string, customer bigint, batch date"
 
 
-def upsert_popularity(
-    invoices: DataFrame,
-    root: str,
-    batch_col: str = "batch",
-    batches_per_pass: int = 512,
-) -> DataFrame:
-    """Merge the batches of ``invoices`` (by ``batch_col``, in order) into a popularity table.
+def upsert_popularity(invoices: DataFrame, root: str, time_col: str = "loaded_at", batches_per_pass: int = 512) -> DataFrame:
+    """Merge the days of ``invoices`` (by ``time_col``) into a popularity table.
 
-    The state keeps every (product, customer) pair counted so far with its first batch, so a
-    customer seen in two batches counts once. Returns the table after the last batch.
+    The state keeps every (product, customer) pair counted so far with its first day, so a
+    customer seen on two days counts once. Returns the table after the last day.
     """
     spark = invoices.sparkSession
     log = BatchLog(spark, root, "date")
-    pending = [r[0] for r in invoices.select(batch_col).distinct().orderBy(batch_col).collect()]
-    done = set(log.applied())
-    pending = [b for b in pending if b not in done]
-    for group in _chunks(pending, batches_per_pass):
-        rows = customer_purchases(invoices.where(F.col(batch_col).isin(group)))
-        first = rows.groupBy("product_id", "customer").agg(F.min(batch_col).alias("batch")).persist()
-        fresh = first
-        seen = _committed_pairs(spark, root, log)
+    day = F.to_date(time_col)
+    pending = log.pending(invoices.select(day.alias("batch")), "batch")
+    for i in range(0, len(pending), batches_per_pass):
+        group = pending[i : i + batches_per_pass]
+        days = [b for b, _ in group]
+        # The range on the stored column reaches the scan; the list of days is exact.
+        end = days[-1] + datetime.timedelta(days=1)
+        rows = invoices.where((F.col(time_col) >= F.lit(days[0])) & (F.col(time_col) < F.lit(end)) & day.isin(days))
+        pairs = customer_purchases(rows.withColumn("batch", day)).groupBy("product_id", "customer").agg(F.min("batch").alias("batch"))
+        seen = _committed_pairs(spark, log)
         if seen is not None:
-            fresh = _new_pairs(first, seen.select("product_id", "customer"))
-        # One folder per pass, named by its batch range; only folders named in the log are read,
-        # so a pass that stopped before its commit leaves nothing visible.
-        part = f"{group[0]}_{group[-1]}"
-        part_path = os.path.join(root, "state", part)
-        fresh.write.mode("overwrite").parquet(part_path)
-        first.unpersist()
-        old = log.latest_table(POPULARITY_SCHEMA)
-        totals = (
-            spark.read.schema(PAIRS_SCHEMA).parquet(part_path).groupBy("product_id").agg(F.count(F.lit(1)).alias("_add"))
-        )
-        last = group[-1]
-        table = (
-            old.join(totals, "product_id", "full_outer")
-            .select("product_id", (F.coalesce("popularity", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("popularity"))
-        )
-        table.write.mode("overwrite").parquet(os.path.join(root, "table", f"batch={last}"))
-        log.commit(group, part)
+            pairs = pairs.join(seen, ["product_id", "customer"], "left_anti")
+        number = (log.commits() or [0])[-1] + 1
+        pairs.write.mode("overwrite").parquet(log.path("state", number))
+        added = spark.read.schema(PAIRS_SCHEMA).parquet(log.path("state", number)).groupBy("product_id").agg(F.count("*").alias("popularity"))
+        table = log.latest_table(POPULARITY_SCHEMA).unionByName(added).groupBy("product_id").agg(F.sum("popularity").alias("popularity"))
+        table.write.mode("overwrite").parquet(log.path("table", number))
+        log.commit(group, number)
     return log.latest_table(POPULARITY_SCHEMA)
 
 
-# A pass's distinct pairs are broadcast up to this many rows (counted first).
-MAX_BROADCAST_PAIRS = 2_000_000
-
-
-def _new_pairs(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Pairs of ``batch`` not in ``seen`` (the committed history).
-
-    When the batch is small, it is broadcast: a semi-join marks the pairs the history already
-    has while the history is only scanned, never shuffled; the anti-join that follows
-    involves the batch alone. A large batch uses a shuffled anti-join.
-    """
-    keys = ["product_id", "customer"]
-    if batch.count() <= MAX_BROADCAST_PAIRS:
-        known = seen.join(F.broadcast(batch.select(*keys)), keys, "left_semi").distinct()
-        return batch.join(known, keys, "left_anti")
-    return batch.join(seen, keys, "left_anti")
-
-
-PAIRS_SCHEMA = "product_id string, customer bigint, batch date"
-
-
-def _committed_pairs(spark: SparkSession, root: str, log: BatchLog) -> DataFrame | None:
-    """Every pair counted by a committed pass, with the batch that first had it."""
-    parts = log.parts()
-    if not parts:
-        return None
-    return spark.read.schema(PAIRS_SCHEMA).parquet(*[os.path.join(root, "state", p) for p in parts])
+def _committed_pairs(spark: SparkSession, log: BatchLog) -> DataFrame | None:
+    """Every pair counted by a committed pass, with the day that first had it."""
+    commits = log.commits()
+    return spark.read.schema(PAIRS_SCHEMA).parquet(*(log.path("state", c) for c in commits)) if commits else None
 
 
 def popularity_as_of(root: str, spark: SparkSession, batch) -> DataFrame:
-    """The popularity table as it stood after ``batch``: pairs first seen up to that batch."""
-    pairs = _committed_pairs(spark, root, BatchLog(spark, root, "date"))
+    """The popularity table from the pairs first counted on days up to ``batch``."""
+    pairs = _committed_pairs(spark, BatchLog(spark, root, "date"))
     if pairs is None:
         return spark.createDataFrame([], POPULARITY_SCHEMA)
     return pairs.where(F.col("batch") <= F.lit(batch)).groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
@@ -152,19 +117,21 @@ WORD_COUNT_SCHEMA = "word string, n bigint"
 
 
 def upsert_word_counts(lines: DataFrame, root: str, batch_col: str = "source") -> DataFrame:
-    """Merge the batches of ``lines`` (one per value of ``batch_col``, ascending) into word counts."""
+    """Merge the batches of ``lines`` (one per value of ``batch_col``) into word counts.
+
+    A batch that has grown replaces what it had added before.
+    """
     spark = lines.sparkSession
     log = BatchLog(spark, root, "string")
-    pending = [r[0] for r in lines.select(batch_col).distinct().orderBy(batch_col).collect()]
-    done = set(log.applied())
-    for b in [p for p in pending if p not in done]:
-        counts = word_counts(lines.where(F.col(batch_col) == F.lit(b)))
-        counts.write.mode("overwrite").parquet(os.path.join(root, "state", f"batch={b}"))
-        delta = spark.read.schema(WORD_COUNT_SCHEMA).parquet(os.path.join(root, "state", f"batch={b}"))
-        old = log.latest_table(WORD_COUNT_SCHEMA)
-        table = old.join(delta.withColumnRenamed("n", "_add"), "word", "full_outer").select(
-            "word", (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("bigint").alias("n")
-        )
-        table.write.mode("overwrite").parquet(os.path.join(root, "table", f"batch={b}"))
-        log.commit([b])
+    known = log.last_rows()
+    for b, n in log.pending(lines, batch_col):
+        number = (log.commits() or [0])[-1] + 1
+        word_counts(lines.where(F.col(batch_col) == F.lit(b))).write.mode("overwrite").parquet(log.path("state", number))
+        changes = spark.read.schema(WORD_COUNT_SCHEMA).parquet(log.path("state", number))
+        if b in known:
+            before = spark.read.schema(WORD_COUNT_SCHEMA).parquet(log.path("state", known[b]["commit"]))
+            changes = changes.unionByName(before.select("word", (-F.col("n")).alias("n")))
+        table = log.latest_table(WORD_COUNT_SCHEMA).unionByName(changes).groupBy("word").agg(F.sum("n").alias("n")).where("n != 0")
+        table.write.mode("overwrite").parquet(log.path("table", number))
+        log.commit([(b, n)], number)
     return log.latest_table(WORD_COUNT_SCHEMA)

@@ -7,7 +7,6 @@ and return the committed table read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverstats.plans import incremental, loading, reports
 from coverstats.session import new_work_path, read_table
@@ -34,28 +33,35 @@ def point_file_load(spark: SparkSession, tables_dir: str, dim: int = 2, target:
     return loading.numbered_points(store)
 
 
-def product_popularity_report(spark: SparkSession, tables_dir: str, partitions: int = 8, country: str = "all") -> DataFrame:
-    """Every product with its popularity, ranked by product id (the report with H = 0)."""
-    return reports.popularity_report(read_table(spark, tables_dir, "invoice_lines"), partitions, 0, country).table
+def product_popularity_report(
+    spark: SparkSession, tables_dir: str, partitions: int = 8, country: str = "all", target: str | None = None
+) -> DataFrame:
+    """Every product with its popularity, ranked by product id (the report with H = 0).
 
+    The table, the unreadable customers, and the row and pair counts are written under ``target``.
+    """
+    target = target or new_work_path(spark, "popularity-report")
+    return reports.popularity_report(read_table(spark, tables_dir, "invoice_lines"), partitions, 0, country, target).table
 
-def top_products_report(spark: SparkSession, tables_dir: str, partitions: int = 8, h: int = 5, country: str = "all") -> DataFrame:
-    """The H most popular products (the report with H > 0)."""
+
+def top_products_report(
+    spark: SparkSession, tables_dir: str, partitions: int = 8, h: int = 5, country: str = "all", target: str | None = None
+) -> DataFrame:
+    """The H most popular products (the report with H > 0), written like the full report."""
     if h < 1:
         raise ValueError("H must be >= 1")
-    return reports.popularity_report(read_table(spark, tables_dir, "invoice_lines"), partitions, h, country).table
+    return reports.popularity_report(read_table(spark, tables_dir, "invoice_lines"), partitions, h, country, target or new_work_path(spark, "popularity-report")).table
 
 
-def word_stats_report(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+def word_stats_report(spark: SparkSession, tables_dir: str, partitions: int = 8, target: str | None = None) -> DataFrame:
     """Documents, vocabulary and mean distinct-word length, checked across counting strategies."""
-    return reports.word_stats_report(read_table(spark, tables_dir, "text_lines"), partitions).stats
+    return reports.word_stats_report(read_table(spark, tables_dir, "text_lines"), partitions, output_dir=target or new_work_path(spark, "word-report")).stats
 
 
 def popularity_table_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Popularity table kept current by merging each load day's invoice lines (by ``loaded_at``)."""
     target = target or new_work_path(spark, "popularity-upsert")
-    invoices = read_table(spark, tables_dir, "invoice_lines").withColumn("batch", F.to_date("loaded_at"))
-    return incremental.upsert_popularity(invoices, target)
+    return incremental.upsert_popularity(read_table(spark, tables_dir, "invoice_lines"), target)
 
 
 def word_counts_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -26,11 +26,7 @@ from coverstats.sources import invoices as inv
 from coverstats.sources import points as pts
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+from coverstats.session import path_exists
 
 
 class FileLoad:
@@ -44,7 +40,7 @@ class FileLoad:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         path = os.path.join(self.target, name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema + ", run string")
         return self.spark.read.schema(schema + ", run string").parquet(path)
 

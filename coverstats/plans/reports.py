@@ -12,11 +12,12 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstats.operators import coreset as cs
@@ -25,6 +26,17 @@ from coverstats.operators import kcenter as kc
 from coverstats.operators import retail, words
 
 
+log = logging.getLogger("coverstats.reports")
+
+
+def _report(spark: SparkSession, figures: dict[str, float], output_dir: str | None) -> None:
+    """Log the figures of a report and write them next to its tables, one row per figure."""
+    log.info("%s", ", ".join(f"{name}: {value:g}" if isinstance(value, float) else f"{name}: {value}" for name, value in figures.items()))
+    if output_dir is not None:
+        rows = [(name, float(value)) for name, value in figures.items()]
+        spark.createDataFrame(rows, "name string, value double").coalesce(1).write.mode("overwrite").parquet(os.path.join(output_dir, "figures"))
+
+
 @dataclass
 class PopularityReport:
     table: DataFrame
@@ -59,10 +71,11 @@ def popularity_report(
     if output_dir is not None:
         table.write.mode("overwrite").parquet(os.path.join(output_dir, "popularity"))
         set_aside.write.mode("overwrite").parquet(os.path.join(output_dir, "set_aside"))
-    t2 = time.perf_counter()
-    return PopularityReport(
-        table, int(summary["n_rows"]), int(summary["n_pairs"]), set_aside, {"counts": t1 - t0, "popularity": t2 - t1}
-    )
+        table = invoices.sparkSession.read.parquet(os.path.join(output_dir, "popularity"))
+    timings = {"counts": t1 - t0, "popularity": time.perf_counter() - t1}
+    counts = {"n_rows": int(summary["n_rows"]), "n_pairs": int(summary["n_pairs"])}
+    _report(invoices.sparkSession, counts | {f"seconds_{k}": v for k, v in timings.items()}, output_dir)
+    return PopularityReport(table, counts["n_rows"], counts["n_pairs"], set_aside, timings)
 
 
 @dataclass
@@ -71,7 +84,7 @@ class WordStatsReport:
     vocabulary_by_strategy: dict[str, int]
 
 
-def word_stats_report(lines: DataFrame, partitions: int = 8, check_strategies: bool = True) -> WordStatsReport:
+def word_stats_report(lines: DataFrame, partitions: int = 8, check_strategies: bool = True, output_dir: str | None = None) -> WordStatsReport:
     """Documents, vocabulary and mean distinct-word length, one row.
 
     With ``check_strategies`` the vocabulary size is also computed by every counting strategy
@@ -84,6 +97,7 @@ def word_stats_report(lines: DataFrame, partitions: int = 8, check_strategies: b
             by_strategy[s] = int(words.vocabulary_size(lines, s, partitions).collect()[0][0])
         if len(set(by_strategy.values())) > 1:
             raise AssertionError(f"counting strategies disagree: {by_strategy}")
+    _report(lines.sparkSession, {f"vocabulary_{s}": n for s, n in by_strategy.items()}, output_dir)
     return WordStatsReport(stats, by_strategy)
 
 
@@ -94,7 +108,7 @@ class CoresetReport:
     timings: dict[str, float]
 
 
-def coreset_kcenter_report(points: DataFrame, dim: int, k: int, z: int, partitions: int, alpha: float = 2.0) -> CoresetReport:
+def coreset_kcenter_report(points: DataFrame, dim: int, k: int, z: int, partitions: int, alpha: float = 2.0, output_dir: str | None = None) -> CoresetReport:
     """Two-round k-center, its objective on all points, and the time of each part.
 
     One row: ``n, k, z, partitions, initial_guess, final_guess, n_guesses, objective``.
@@ -125,7 +139,9 @@ def coreset_kcenter_report(points: DataFrame, dim: int, k: int, z: int, partitio
         [(n, k, z, partitions, diag[0], diag[1], diag[2], obj)],
         "n bigint, k int, z bigint, partitions int, initial_guess double, final_guess double, n_guesses int, objective double",
     )
-    return CoresetReport(summary, centers, {"round1": t1 - t0, "round2": t2 - t1, "objective": t3 - t2})
+    timings = {"round1": t1 - t0, "round2": t2 - t1, "objective": t3 - t2}
+    _report(spark, {f"seconds_{k}": v for k, v in timings.items()}, output_dir)
+    return CoresetReport(summary, centers, timings)
 
 
 def parameter_sweep(points: DataFrame, dim: int, ks, zs, partitions: int, alpha: float = 2.0) -> DataFrame:

@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    ranked = rank_by(keyed, [F.col("_path"), F.col("_start"), F.col("_pos")], name="_rank", start=0)
+    ranked = rank_by(keyed, [F.col("_path"), F.col("_start"), F.col("_pos")], name="_rank", start=0, kind="bigint")
     return ranked.select(F.col("_rank").cast("bigint").alias("id"), "text")
 
 

@@ -27,9 +27,9 @@ INVOICE_FIELDS = (
     "country",
 )
 HEADER_FIRST_FIELD = "invoice_no"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -51,7 +51,7 @@ def classify_invoice_lines(files: DataFrame) -> DataFrame:
 
     Copies of a line (same ``file_name`` and ``line_no``) are removed first.
     """
-    body = F.regexp_replace(F.col("line"), r"\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     lines = files.dropDuplicates(["file_name", "line_no"]).withColumn("_body", body)
     lines = lines.withColumn("_parts", F.split(F.col("_body"), ",", -1))
     lines = lines.where((F.col("_body") != "") & (_field(F.col("_parts"), 0) != F.lit(HEADER_FIRST_FIELD)))
@@ -59,7 +59,7 @@ def classify_invoice_lines(files: DataFrame) -> DataFrame:
     qty_text = trim_spaces(_field(p, 3))
     quantity = F.when(qty_text.rlike(_INT), qty_text.try_cast("int"))
     invoice_date = _parse_time(_field(p, 4))
-    price_text = trim_spaces(_field(p, 5))
+    price_text = _field(p, 5)
     unit_price = F.when(price_text.rlike(_DECIMAL), price_text.try_cast("double"))
     reason = (
         F.when(F.size(p) != 8, F.lit("field_count"))
@@ -81,15 +81,3 @@ def classify_invoice_lines(files: DataFrame) -> DataFrame:
         _field(p, 7).alias("country"),
         reason.alias("reason"),
     )
-
-
-def load_invoice_lines(files: DataFrame) -> DataFrame:
-    """Typed rows of the good lines: ``file_name, line_no`` and the eight invoice fields."""
-    classified = classify_invoice_lines(files)
-    return classified.where(F.col("reason").isNull()).select("file_name", "line_no", *INVOICE_FIELDS)
-
-
-def invoice_quarantine(files: DataFrame) -> DataFrame:
-    """Rejected lines: ``file_name, line_no, line`` (as stored) and ``reason``."""
-    classified = classify_invoice_lines(files)
-    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

@@ -73,17 +73,17 @@ def point_validation(table: DataFrame, dim: int, id_col: str = "point_id", weigh
 
 # A decimal number: optional sign, digits with an optional fraction (or a leading point),
 # and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_point_line(line: Column, dim: int) -> Column:
     """ARRAY<DOUBLE> of a point line, or NULL when the line is not a point of ``dim`` numbers.
 
-    Spaces around the line and around each number are allowed, and trailing commas are
-    removed first. Every field must be a finite decimal number; ``NaN`` and other separators
+    Spaces around the line and around each number are allowed, and commas at the end of the
+    trimmed line are removed first. Every field must be a finite decimal number; ``NaN`` and other separators
     make the line a non-point.
     """
-    body = F.regexp_replace(F.btrim(line, F.lit(" ")), r"[ ,]+$", "")
+    body = F.regexp_replace(F.btrim(line, F.lit(" ")), r",+\z", "")
     fields = F.transform(F.split(body, ","), lambda f: F.btrim(f, F.lit(" ")))
     all_numeric = F.forall(fields, lambda f: f.rlike(DECIMAL_TEXT))
     nums = F.transform(fields, lambda f: f.try_cast("double"))
@@ -91,34 +91,10 @@ def parse_point_line(line: Column, dim: int) -> Column:
     return F.when((F.size(fields) == dim) & all_numeric & finite, nums)
 
 
-def load_point_lines(files: DataFrame, dim: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Number raw point lines and split them into points and rejects.
-
-    ``files`` has ``file_name, line_no, line``. ``id`` is a line's 0-based position in
-    (file_name, line_no) order over every line. It is computed per file (a window over one
-    file's lines) plus the file's offset, the number of lines in all earlier files; the
-    offsets come from a count per file, one row per file. Returns ``(points, rejects)``:
-    points ``id, vec``; rejects ``file_name, line_no, line`` for lines that are not points.
-    """
-    from pyspark.sql import Window
-
-    per_file = files.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("file_name").orderBy("line_no")
-    numbered = files.withColumn("_pos", F.row_number().over(within) - 1).join(offsets, "file_name")
-    numbered = numbered.withColumn("id", (F.col("_off") + F.col("_pos")).cast("bigint"))
-    parsed = numbered.withColumn("vec", parse_point_line(F.col("line"), dim))
-    points = parsed.where(F.col("vec").isNotNull()).select("id", "vec")
-    rejects = parsed.where(F.col("vec").isNull()).select("file_name", "line_no", "line")
-    return points, rejects
-
-
 __all__ = [
     "coords",
     "with_coordinates",
     "valid_points",
     "point_validation",
     "parse_point_line",
-    "load_point_lines",
 ]

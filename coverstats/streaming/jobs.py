@@ -30,6 +30,7 @@ from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
 from coverstats.sources.points import with_coordinates
 from coverstats.streaming.table import KeyedSnapshotTable
+from coverstats.session import path_exists
 
 POPULARITY_SCHEMA = "product_id string, popularity bigint"
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -81,28 +82,29 @@ def start_nearest_center_stream(
     checkpoint: str,
     dim: int = 2,
     time_col: str = "pickup_at",
-    duplicate_delay: str = "1 day",
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Assign every arriving point to its nearest center; append assignments per micro-batch.
 
-    Rows delivered twice within ``duplicate_delay`` of event time give one assignment (the
-    dedup state is bounded by the watermark). Invalid rows go to ``output/quarantine``.
+    A point delivered again, however late, keeps its one assignment: each micro-batch leaves out
+    the points that earlier ones assigned. Invalid rows go to ``output/quarantine``.
     """
     cset = geo.centers_from_coordinates(centers)
-    # Watermarks need TIMESTAMP; a wall-clock (NTZ) column is read in the session time zone.
-    timed = points.withColumn(time_col, F.col(time_col).cast("timestamp"))
-    deduped = timed.withWatermark(time_col, duplicate_delay).dropDuplicatesWithinWatermark(["point_id"])
+    spark = points.sparkSession
 
     def publish(batch: DataFrame, epoch: int) -> None:
         ok = finite_vector(F.col("vec"), dim)
-        good = with_coordinates(batch.where(ok).select(F.col("point_id").cast("bigint").alias("id"), "vec"), dim)
+        good = with_coordinates(batch.where(ok).select(F.col("point_id").cast("bigint").alias("id"), "vec"), dim).dropDuplicates(["id"])
+        assigned = os.path.join(output, "assignments")
+        if path_exists(spark, assigned):
+            earlier = spark.read.schema("point_id bigint, epoch bigint").parquet(assigned).where(F.col("epoch") < epoch)
+            good = good.join(earlier.select(F.col("point_id").alias("id")), "id", "left_anti")
         out = geo.nearest_center(good, cset, dim)
         out.write.mode("overwrite").parquet(os.path.join(output, "assignments", f"epoch={epoch}"))
         bad = batch.where(~F.coalesce(ok, F.lit(False))).select("point_id", time_col, "vec")
         bad.write.mode("overwrite").parquet(os.path.join(output, "quarantine", f"epoch={epoch}"))
 
-    return _start(deduped, checkpoint, publish, "append", trigger_once)
+    return _start(points, checkpoint, publish, "append", trigger_once)
 
 
 def read_assignments(spark, output: str) -> DataFrame:
@@ -124,9 +126,11 @@ def start_weekly_popularity_stream(
     arrive are dropped, and a week's rows are emitted once the watermark passes its end.
     State per week is released then, so it stays bounded.
     """
+    # The instant at which UTC clocks show the stored time: weeks must not depend on the session's zone.
+    wall_clock = F.from_utc_timestamp(F.col("invoice_date").cast("timestamp"), F.current_timezone())
     kept = (
         lines.where(F.col("quantity") > 0)
-        .select(F.col("invoice_date").cast("timestamp").alias("invoice_date"), "product_id", customer_key("customer_id").alias("customer"))
+        .select(wall_clock.alias("invoice_date"), "product_id", customer_key("customer_id").alias("customer"))
         .where(F.col("customer").isNotNull())
         .withWatermark("invoice_date", lateness)
     )
@@ -136,7 +140,7 @@ def start_weekly_popularity_stream(
     counts = pairs.groupBy("week", "product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(F.to_date(F.col("week.start")).alias("week"), "product_id", F.col("popularity").cast("bigint"))
+        rows = batch.select(F.date_from_unix_date(F.floor(F.unix_seconds("week.start") / 86400).cast("int")).alias("week"), "product_id", F.col("popularity").cast("bigint"))
         rows.write.mode("overwrite").parquet(os.path.join(output, f"epoch={epoch}"))
 
     return _start(counts, checkpoint, publish, "append", trigger_once)
@@ -169,10 +173,9 @@ def start_coreset_kcenter_stream(
 
     def previous_state(epoch: int) -> DataFrame | None:
         path = os.path.join(output, "state")
-        try:
-            all_states = spark.read.schema(state_schema + ", epoch bigint").parquet(path)
-        except Exception:
+        if not path_exists(spark, path):
             return None
+        all_states = spark.read.schema(state_schema + ", epoch bigint").parquet(path)
         before = all_states.where(F.col("epoch") < epoch)
         last = before.agg(F.max("epoch")).collect()[0][0]
         if last is None:

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstats.plans.loading import _exists
+from coverstats.session import path_exists
 
 COMMIT_SCHEMA = "snapshot boolean, epoch bigint"
 
@@ -31,7 +31,7 @@ class KeyedSnapshotTable:
 
     def _commits(self) -> list[tuple[int, bool]]:
         p = os.path.join(self.path, "commits")
-        if not _exists(self.spark, p):
+        if not path_exists(self.spark, p):
             return []
         rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(p).collect()
         return sorted((int(r["epoch"]), bool(r["snapshot"])) for r in rows)

@@ -14,6 +14,25 @@ def invoices(spark, tables):
     return read_table(spark, tables, "invoice_lines").withColumn("batch", F.to_date("loaded_at"))
 
 
+def test_days_in_any_order_and_in_two_halves(spark, sf0001, workdir):
+    inv = invoices(spark, sf0001)
+    days = sorted(r[0] for r in inv.select("batch").distinct().collect())
+    late, filling = F.col("batch") >= F.lit(days[len(days) // 2]), F.pmod(F.hash("transaction_id", "product_id"), F.lit(2)) == 0
+    root = os.path.join(workdir, "unordered")
+    incremental.upsert_popularity(inv.where(late & filling), root)
+    incremental.upsert_popularity(inv.where(~late), root)
+    assert rows(incremental.upsert_popularity(inv, root)) == rows(retail.product_popularity(inv))
+
+
+def test_sources_in_any_order_and_in_two_halves(spark, sf0001, workdir):
+    lines = read_table(spark, sf0001, "text_lines")
+    first, *_, last = sorted(r[0] for r in lines.select("source").distinct().collect())
+    root = os.path.join(workdir, "unordered")
+    incremental.upsert_word_counts(lines.where((F.col("source") == last) & (F.col("line_no") < 5)), root)
+    incremental.upsert_word_counts(lines.where(F.col("source") == first), root)
+    assert rows(incremental.upsert_word_counts(lines, root)) == rows(word_counts(lines))
+
+
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
