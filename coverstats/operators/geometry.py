@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstats.functions.vectors import euclidean_to
+from coverstats.operators.kernels import distance_block
 from coverstats.session import ship_package
 from coverstats.sources.points import coords
 
@@ -244,16 +245,6 @@ def approx_diameter(points: DataFrame, dim: int) -> DataFrame:
     return spark.createDataFrame([(int(row["n"]), float(row["e"] or 0.0))], "n bigint, diameter_est double")
 
 
-def pairwise_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distances between rows of ``a`` and rows of ``b``, added left to right like Spark's."""
-    acc = None
-    for i in range(a.shape[1]):
-        diff = a[:, i][:, None] - b[:, i][None, :]
-        sq = diff * diff
-        acc = sq if acc is None else acc + sq
-    return np.sqrt(acc)
-
-
 def initial_radius_value(points: DataFrame, k: int, z: int, dim: int) -> tuple[int, float]:
     """(m, r): the first m = min(n, k+z+1) points by id, and half their smallest distance.
 
@@ -268,7 +259,7 @@ def initial_radius_value(points: DataFrame, k: int, z: int, dim: int) -> tuple[i
     best = np.inf
     step = 2048
     for s in range(0, m, step):
-        d = pairwise_distances(arr[s : s + step], arr)
+        d = distance_block(arr[s : s + step], arr)
         rows_idx = np.arange(s, min(s + step, m))[:, None]
         d = np.where(np.arange(m)[None, :] > rows_idx, d, np.inf)
         best = min(best, float(d.min()))
@@ -321,7 +312,7 @@ def closest_positive_distance(points: DataFrame, dim: int, group_size: int = 204
             arr = pdf[keys].to_numpy(dtype=np.float64)
             if len(arr) < 2:
                 return pd.DataFrame({"m": []}, dtype=np.float64)
-            d = pairwise_distances(arr, arr)
+            d = distance_block(arr, arr)
             iu = np.triu_indices(len(arr), 1)
             vals = d[iu]
             vals = vals[vals > 0]
@@ -333,7 +324,7 @@ def closest_positive_distance(points: DataFrame, dim: int, group_size: int = 204
             # Every group had one position: use any pair's distance as the bound.
             two = distinct.orderBy("id").limit(2).collect()
             a = np.array([[two[0][k] for k in keys]]); b = np.array([[two[1][k] for k in keys]])
-            bound_row = float(pairwise_distances(a, b)[0, 0])
+            bound_row = float(distance_block(a, b)[0, 0])
         pairs = pairs_within(distinct, distinct, float(bound_row), dim, right_keep=())
         best = pairs.where((F.col("d") > 0)).agg(F.min("d")).collect()[0][0]
         return float(best) if best is not None else float(bound_row)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverstats.operators.workspace import Workspace
 from coverstats.session import ship_package
 
 _TOTAL_FLAG = "_is_total"
@@ -63,15 +64,14 @@ def frequent_items(items: DataFrame, item_col: str, phi: float) -> DataFrame:
     schema = f"{item_col} string, count long, {_TOTAL_FLAG} boolean"
     ship_package(items.sparkSession)
     parts = items.select(item_col).mapInPandas(_summarise(capacity, item_col), schema)
-    parts = parts.persist()
+    # Written once, as several results below are read from it.
+    parts = Workspace(items.sparkSession, "frequent-items").save(parts)
     total = parts.where(F.col(_TOTAL_FLAG)).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("T"))
     merged = parts.where(~F.col(_TOTAL_FLAG)).groupBy(item_col).agg(F.sum("count").alias("c"))
     # The (capacity+1)-th largest merged counter, found by a bounded top-k.
     cut_rows = merged.orderBy(F.col("c").desc()).limit(capacity + 1).collect()
     cut = cut_rows[-1]["c"] if len(cut_rows) > capacity else 0
     t = total.collect()[0]["T"]
-    # The result below still reads the cached summaries, so they stay cached; Spark releases
-    # them once the returned DataFrame is no longer referenced.
     threshold = 0.75 * phi * t
     est = (F.col("c") - F.lit(cut)).cast("bigint")
     return merged.select(item_col, est.alias("n_est")).where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(threshold)))

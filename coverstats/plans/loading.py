@@ -88,14 +88,19 @@ def invoice_load(spark: SparkSession, target: str) -> FileLoad:
 def load_invoice_files(spark: SparkSession, raw: DataFrame, target: str) -> FileLoad:
     """Load raw invoice lines into the invoice table under ``target``."""
 
+    cached = []
+
     def split(lines: DataFrame):
         classified = inv.classify_invoice_lines(lines).persist()
+        cached.append(classified)
         good = classified.where(F.col("reason").isNull()).select("file_name", "line_no", *inv.INVOICE_FIELDS)
         bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
         return good, bad
 
     store = invoice_load(spark, target)
     store.load(raw, split)
+    for table in cached:
+        table.unpersist()
     return store
 
 
@@ -106,16 +111,21 @@ POINT_QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string"
 def load_point_files(spark: SparkSession, raw: DataFrame, target: str, dim: int = 2) -> FileLoad:
     """Load raw point lines under ``target``; non-point lines go to the quarantine."""
 
+    cached = []
+
     def split(lines: DataFrame):
         within = Window.partitionBy("file_name").orderBy("line_no")
         numbered = lines.withColumn("pos", (F.row_number().over(within) - 1).cast("bigint"))
         parsed = numbered.withColumn("vec", pts.parse_point_line(F.col("line"), dim)).persist()
+        cached.append(parsed)
         good = parsed.where(F.col("vec").isNotNull()).select("file_name", "line_no", "pos", "vec")
         bad = parsed.where(F.col("vec").isNull()).select("file_name", "line_no", "line")
         return good, bad
 
     store = FileLoad(spark, target, POINT_ROWS_SCHEMA, POINT_QUARANTINE_SCHEMA)
     store.load(raw, split)
+    for table in cached:
+        table.unpersist()
     return store
 
 
