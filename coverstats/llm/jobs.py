@@ -31,9 +31,8 @@ def _joined(items: Column) -> Column:
 
 def document_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles the texts labelled good than all others."""
-    good = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("wanted"))
     docs = _documents(spark, tables_dir)
-    models = lm_score.fit(docs.join(good, "doc_id", "left"))
+    models = lm_score.fit(docs, read_table(spark, tables_dir, "labels").where("quality = 1"))
     return lm_score.score(docs, models).drop("text")
 
 

@@ -7,7 +7,7 @@ A document's score is its mean loss under the wanted model minus that under the
 model, in bits: the lower, the more it resembles the wanted texts.
 
 Character and trigram counts cover every text. Null and empty texts have no characters: their
-losses are null. Rows whose mark is null belong to the background. With no wanted text at all,
+losses are null. Rows without an id belong to the background. With no wanted text at all,
 the wanted model knows nothing and gives every character the same loss.
 """
 
@@ -51,9 +51,10 @@ def _trigrams(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.
     return earlier << 2 * BITS | before << BITS | symbols, offsets
 
 
-def _sum_counts(rows: DataFrame, kernel, keys: str) -> pa.Table:
-    fields = "wanted long, background long"
-    return map_slices(rows, kernel, f"{keys} long, {fields}").groupBy(keys).agg(F.sum("wanted").alias("wanted"), F.sum("background").alias("background")).toArrow()
+def _sum_counts(rows: DataFrame, kernel, key: str, *counts: str) -> pa.Table:
+    """Add up the counts that ``kernel`` gives for each key; keys are bounded by the vocabulary."""
+    fields = ", ".join(f"{name} long" for name in (key, *counts))
+    return map_slices(rows, kernel, fields).groupBy(key).agg(*(F.sum(c).alias(c) for c in counts)).toArrow()
 
 
 def _losses(counts: np.ndarray) -> np.ndarray:
@@ -65,16 +66,21 @@ def _losses(counts: np.ndarray) -> np.ndarray:
     return -np.log2(chance).astype(np.float32).reshape(-1)
 
 
-def fit(docs: DataFrame, wanted: str = "wanted", text: str = "text") -> Models:
-    """Count all texts; the boolean column ``wanted`` marks those of the wanted model."""
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(wanted), F.lit(False)).alias("wanted"))
+def fit(docs: DataFrame, wanted: DataFrame, id_column: str = "doc_id", text: str = "text") -> Models:
+    """Count all texts; those whose id is in the table ``wanted`` go into the wanted model.
+
+    Wanted ids grow with the documents, so both tables are shuffled, once, at every size.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    ids = wanted.select(F.col(id_column).alias("id"), F.lit(True).alias("wanted")).distinct()
+    rows = texts.join(ids.hint("merge"), "id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
 
     def count_characters(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         point, n = np.unique(characters(piece.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(point.astype(np.int64)), pa.array(n), pa.array(np.zeros_like(n))], ["point", "wanted", "background"])
+        yield pa.RecordBatch.from_arrays([pa.array(point.astype(np.int64)), pa.array(n)], ["point", "n"])
 
-    found = _sum_counts(rows, count_characters, "point")
-    point, n = found.column("point").to_numpy(), found.column("wanted").to_numpy()
+    found = _sum_counts(texts.select("text"), count_characters, "point", "n")
+    point, n = found.column("point").to_numpy(), found.column("n").to_numpy()
     vocabulary = np.zeros(0x110000, np.uint8)
     vocabulary[point[np.lexsort((point, -n))[: _SYMBOLS - 1]]] = np.arange(1, min(len(point), _SYMBOLS - 1) + 1)
 
@@ -85,7 +91,7 @@ def fit(docs: DataFrame, wanted: str = "wanted", text: str = "text") -> Models:
         used = np.flatnonzero(counts[0] + counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], ["trigram", "wanted", "background"])
 
-    found = _sum_counts(rows, count_trigrams, "trigram")
+    found = _sum_counts(rows, count_trigrams, "trigram", "wanted", "background")
     tables = []
     for side in ("wanted", "background"):
         counts = np.zeros(_SYMBOLS**3)
