@@ -108,6 +108,5 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of toxic language in each document, learned from the labels."""
     docs = _documents(spark, tables_dir)
-    labelled = docs.join(read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("grade")), "doc_id")
-    scored = toxicity.severity(docs, toxicity.fit(labelled))
+    scored = toxicity.severity(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels"), "toxic"))
     return scored.select("doc_id", "severity", "grade", (F.col("grade") > 0).alias("toxic"))

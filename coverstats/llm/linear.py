@@ -41,8 +41,8 @@ def grams(column: pa.Array, orders: Sequence[int], bits: int) -> tuple[list[np.n
     return out, offsets
 
 
-def bounded_sample(rows: DataFrame, label: str, per_label: int) -> tuple[DataFrame, dict]:
-    """About ``per_label`` rows of each label, picked by a hash of the text; all if there are fewer.
+def bounded_sample(rows: DataFrame, label: str, per_label: int, key: str = "text") -> tuple[DataFrame, dict]:
+    """About ``per_label`` rows of each label, picked by a hash of ``key``; all if there are fewer.
 
     Also returns the number of rows of each label.
     """
@@ -50,7 +50,7 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> tuple[DataFra
     share: Column = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share), counts
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_003)) / 1_000_003 < share), counts
 
 
 class Examples(NamedTuple):

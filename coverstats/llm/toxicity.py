@@ -51,18 +51,26 @@ def _probabilities(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return np.diff(np.pad(below, ((0, 0), (1, 1)), constant_values=((0, 0), (0, 1))), axis=1)
 
 
-def fit(labelled: DataFrame, grade: str = "grade", text: str = "text", per_grade: int = PER_GRADE, epochs: int = 4) -> SeverityModel:
-    """Learn from texts with a known grade."""
-    known = labelled.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("label")).where("text is not null and label is not null")
-    sample, counts = bounded_sample(known, "label", per_grade)
-    grades = np.array(sorted(counts), np.float64)
-    if len(grades) < 2:
-        return SeverityModel(grades if len(grades) else np.zeros(1), np.zeros(1 << BITS, np.float32), np.zeros(0))
+def fit(
+    docs: DataFrame, grades: DataFrame, grade: str = "grade", id_column: str = "doc_id", text: str = "text", per_grade: int = PER_GRADE, epochs: int = 4
+) -> SeverityModel:
+    """Learn from the texts of ``docs`` that ``grades`` has a grade for.
+
+    The sample is drawn from the grades, so it is small enough to be sent to every task, and the
+    texts stay where they are.
+    """
+    known = grades.select(F.col(id_column).alias("id"), F.col(grade).cast("int").alias("label")).where("id is not null and label is not null")
+    picked, counts = bounded_sample(known, "label", per_grade, "id")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(picked), "id")
+    levels = np.array(sorted(counts), np.float64)
+    if len(levels) < 2:
+        return SeverityModel(levels if len(levels) else np.zeros(1), np.zeros(1 << BITS, np.float32), np.zeros(0))
     data = examples(sample, "label", ORDERS, BITS, relative=False)
-    share = np.array([counts[int(g)] / min(counts[int(g)], per_grade) for g in grades])
-    data = data._replace(value=np.minimum(data.value, 1), label=np.searchsorted(grades, data.label))
+    share = np.array([counts[int(g)] / min(counts[int(g)], per_grade) for g in levels])
+    data = data._replace(value=np.minimum(data.value, 1), label=np.searchsorted(levels, data.label))
     leader = FollowTheLeader((1 << BITS,), rate=0.1, l1=1.0, l2=0.1)
-    total = np.cumsum([counts[int(g)] for g in grades]) / sum(counts.values())
+    total = np.cumsum([counts[int(g)] for g in levels]) / sum(counts.values())
     thresholds = np.log(total[:-1] / (1 - total[:-1]))
     for epoch in range(epochs):
         for row, index, value, label in data.batches(np.random.RandomState(epoch).permutation(len(data.label)), 32):
@@ -74,9 +82,9 @@ def fit(labelled: DataFrame, grade: str = "grade", text: str = "text", per_grade
             upper, lower = slope[at, label + 1] * weight, slope[at, label] * weight
             used, place = np.unique(index, return_inverse=True)
             leader.step(used, np.bincount(place, (upper - lower)[row] * value, len(used)))
-            move = np.bincount(label, upper, len(grades))[:-1] - np.bincount(label, lower, len(grades))[1:]
+            move = np.bincount(label, upper, len(levels))[:-1] - np.bincount(label, lower, len(levels))[1:]
             thresholds = np.maximum.accumulate(thresholds + 0.02 * move / len(label))
-    return SeverityModel(grades, leader.weights().astype(np.float32), thresholds)
+    return SeverityModel(levels, leader.weights().astype(np.float32), thresholds)
 
 
 def severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:

@@ -39,20 +39,21 @@ def test_severity_follows_the_grade(spark):
         words = ["".join(pick.choice(list("aeiostnr"), 6)) for _ in range(40)] + ["grumblehead"] * (grade > 0) + ["nastyboots"] * (grade > 1) + ["vilefiend"] * (grade > 2)
         rows.append((n, " ".join(pick.permutation(words)), grade))
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = toxicity.fit(table.where("doc_id < 1000"), "label")
+    model = toxicity.fit(table, table.where("doc_id < 1000"), "label")
     assert (np.diff(model.thresholds) >= 0).all()
     found = toxicity.severity(table.where("doc_id >= 1000"), model)
     means = [r[1] for r in found.groupBy("label").agg(F.avg("severity")).orderBy("label").collect()]
     assert means == sorted(means) and means[3] - means[0] > 2
     assert found.where("abs(grade - label) > 1").count() == 0
     assert [r.grade for r in toxicity.severity(frame(spark, [None, ""]), model).collect()] == [0, 0]
-    assert toxicity.severity(frame(spark, ["x"]), toxicity.fit(table.limit(0), "label")).first().severity == 0
+    assert toxicity.severity(frame(spark, ["x"]), toxicity.fit(table, table.limit(0), "label")).first().severity == 0
 
 
 def test_losses_equal_counts_by_hand(spark):
     texts = ["abab", "abba", "bbbb", None, ""]
-    docs = frame(spark, texts).withColumn("wanted", F.col("doc_id") < 2)
-    rows = lm_score.score(docs, lm_score.fit(docs)).orderBy("doc_id").collect()
+    docs = frame(spark, texts)
+    wanted = docs.where("doc_id < 2")
+    rows = lm_score.score(docs, lm_score.fit(docs, wanted)).orderBy("doc_id").collect()
 
     def loss(text, known):
         marks, out = {"b": 1, "a": 2}, 0.0
@@ -73,4 +74,4 @@ def test_losses_equal_counts_by_hand(spark):
         assert row.background_loss == pytest.approx(loss(text, texts[2:3]), abs=1e-5)
     assert rows[0].loss_difference < 0 < rows[2].loss_difference
     assert [(r.n_scored, r.loss_difference) for r in rows[3:]] == [(0, None)] * 2
-    assert lm_score.score(docs.limit(0), lm_score.fit(docs.limit(0))).count() == 0
+    assert lm_score.score(docs.limit(0), lm_score.fit(docs.limit(0), wanted)).count() == 0
