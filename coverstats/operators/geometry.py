@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstats.functions.vectors import euclidean_to
+from coverstats.functions.vectors import euclidean, euclidean_to
 from coverstats.operators.kernels import distance_block
+from coverstats.operators.ranking import top_n_per_group
 from coverstats.session import ship_package
 from coverstats.sources.points import coords
 
@@ -330,3 +331,32 @@ def closest_positive_distance(points: DataFrame, dim: int, group_size: int = 204
         return float(best) if best is not None else float(bound_row)
     finally:
         distinct.unpersist()
+
+
+def clusters(points: DataFrame, centers: list[Center], dim: int, z: int) -> DataFrame:
+    """``point_id, center_rank, distance, is_outlier``: every point with its nearest center.
+
+    The ``z`` points farthest from their centers are outliers, smaller ids first on equal
+    distances. Only the last of them reaches the driver.
+    """
+    found = nearest_center(points, centers, dim)
+    far_first = F.struct((-F.col("distance")).alias("d"), F.col("point_id").alias("id"))
+    last = found.select(far_first.alias("key")).orderBy("key").limit(z).agg(F.max("key").alias("key")).collect()[0]["key"]
+    outlier = F.lit(False) if last is None else far_first <= F.struct(F.lit(last["d"]).alias("d"), F.lit(last["id"]).alias("id"))
+    return found.withColumn("is_outlier", outlier)
+
+
+def objective_by_group(points: DataFrame, centers: DataFrame, dim: int, z: int, group: str) -> DataFrame:
+    """``group, n, n_centers, objective``: each group's points measured against its own centers.
+
+    ``centers`` has ``group`` and ``point_id``, a few rows for each group. The objective is the
+    (z+1)-th largest distance to the nearest center, or the smallest if there are fewer points.
+    """
+    xs = [f"x{i}" for i in range(dim)]
+    placed = centers.select(group, F.col("point_id").alias("id")).join(points.select(group, "id", *xs), [group, "id"])
+    listed = placed.groupBy(group).agg(F.collect_list(F.struct(*xs)).alias("centers"))
+    nearest = F.array_min(F.transform("centers", lambda c: euclidean(coords(dim), [c[x] for x in xs])))
+    measured = points.join(listed, group).select(group, F.size("centers").alias("n_centers"), nearest.alias("d"))
+    sizes = measured.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.first("n_centers").alias("n_centers"))
+    top = top_n_per_group(measured, [group], z + 1, [F.col("d").desc()])
+    return sizes.join(top.groupBy(group).agg(F.min("d").alias("objective")), group)

@@ -201,3 +201,27 @@ def approx_product_popularity(invoices: DataFrame, country: str = ALL_COUNTRIES,
     kept = customer_purchases(invoices, country)
     est = F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_config_k))
     return kept.groupBy("product_id").agg(F.greatest(est, F.lit(1)).cast("bigint").alias("popularity"))
+
+
+def products_bought_together(invoices: DataFrame, min_baskets: int = 10) -> DataFrame:
+    """``product_a, product_b, n_both, n_a, n_b, lift``: products that share many baskets.
+
+    A basket is the set of products bought on one invoice. A pair is kept if at least
+    ``min_baskets`` baskets hold both products, and named once, smaller id first. ``lift`` says how
+    much oftener they meet than if they were bought independently. Products in fewer baskets
+    than that are dropped before pairs are formed, since none of their pairs can be kept.
+    """
+    if min_baskets < 1:
+        raise ValueError("min_baskets must be >= 1")
+    items = purchases(invoices).select("transaction_id", "product_id").distinct()
+    baskets = items.agg(F.count_distinct("transaction_id").alias("baskets"))
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
+    frequent = items.join(sold, "product_id", "left_semi")
+    a = frequent.withColumnRenamed("product_id", "product_a")
+    b = frequent.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "transaction_id").where("product_a < product_b").groupBy("product_a", "product_b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_baskets)
+    pairs = pairs.join(sold.toDF("product_a", "n_a"), "product_a").join(sold.toDF("product_b", "n_b"), "product_b")
+    # The number of baskets is a single row.
+    lift = F.col("n_both").cast("double") * F.col("baskets") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.join(F.broadcast(baskets)).select("product_a", "product_b", "n_both", "n_a", "n_b", lift.alias("lift"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverstats.functions.text import split_words, utf16_length
-from coverstats.operators.ranking import top_n
+from coverstats.operators.ranking import top_n, top_n_per_group
 from coverstats.operators.retail import salt
 
 STRATEGIES = ("direct", "salted", "partition")
@@ -147,3 +147,20 @@ def approx_vocabulary_size(lines: DataFrame, lg_config_k: int = 16, text_col: st
     """
     est = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)), F.lit(0)).cast("bigint")
     return words(lines, text_col).agg(est.alias("n_distinct_words_est"))
+
+
+def document_keywords(lines: DataFrame, n: int = 10, doc_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, rank, word, score``: the ``n`` words that set each document apart.
+
+    The score is a word's occurrences in the document times the logarithm of how rare it is:
+    ln(documents / documents with the word), to 6 decimals. Ties go to the smaller word.
+    """
+    if n < 1:
+        raise ValueError("N must be >= 1")
+    counts = document_term_counts(lines, doc_col, text_col)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    # The number of documents is a single row.
+    documents = F.broadcast(lines.agg(F.count_distinct(doc_col).alias("_docs")))
+    score = F.round(F.col("n") * F.log(F.col("_docs") / F.col("_df")), 6)
+    scored = counts.join(spread, "word").join(documents).select(doc_col, "word", score.alias("score"))
+    return top_n_per_group(scored, [doc_col], n, [F.col("score").desc(), F.col("word")]).select(doc_col, "rank", "word", "score")

@@ -201,15 +201,32 @@ def coreset_kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 10, z
     return coreset_kcenter_report(pickups(spark, tables_dir), PICKUP_DIM, k, z, partitions, output_dir=target or new_work_path(spark, "kcenter-report")).summary
 
 
+def pickup_clusters(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 100, partitions: int = 16) -> DataFrame:
+    """Every pickup with its cluster, its distance to the center and whether it is an outlier."""
+    pts = pickups(spark, tables_dir)
+    centers, _ = cs.coreset_kcenter(pts, PICKUP_DIM, k, z, partitions)
+    if not centers:
+        return spark.createDataFrame([], "point_id bigint, center_rank int, distance double, is_outlier boolean")
+    return geo.clusters(pts, [geo.Center(*c) for c in centers], PICKUP_DIM, z)
+
+
+def _daily_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pts = src.valid_points(read_table(spark, tables_dir, PICKUPS), PICKUP_DIM, keep=("pickup_at",))
+    return pts.withColumn("day", F.to_date("pickup_at")).drop("pickup_at")
+
+
 def daily_pickup_centers(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, partitions: int = 4) -> DataFrame:
     """Two-round k-center run separately on each day's pickups."""
-    table = read_table(spark, tables_dir, PICKUPS)
-    pts = src.valid_points(table, PICKUP_DIM, keep=("pickup_at",))
-    pts = pts.withColumn("day", F.to_date("pickup_at")).drop("pickup_at")
-    solved = cs.two_round_per_group(pts, PICKUP_DIM, k, z, partitions, [("day", "date")])
+    solved = cs.two_round_per_group(_daily_pickups(spark, tables_dir), PICKUP_DIM, k, z, partitions, [("day", "date")])
     return solved.select("day", "rank", "point_id")
 
 
+def kcenter_objective_by_day(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 20, partitions: int = 4) -> DataFrame:
+    """How well each day's centers cover that day's pickups."""
+    centers = daily_pickup_centers(spark, tables_dir, k, z, partitions)
+    return geo.objective_by_group(_daily_pickups(spark, tables_dir), centers, PICKUP_DIM, z, "day")
+
+
 def kcenter_parameter_sweep(
     spark: SparkSession,
     tables_dir: str,

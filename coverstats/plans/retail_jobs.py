@@ -86,3 +86,8 @@ def customers_in_several_countries(spark: SparkSession, tables_dir: str) -> Data
 def approx_product_popularity(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
     """Estimated distinct customers per product with fixed-size sketches."""
     return retail.approx_product_popularity(_invoices(spark, tables_dir), country)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_baskets: int = 10) -> DataFrame:
+    """Pairs of products found on at least ``min_baskets`` invoices, with their lift."""
+    return retail.products_bought_together(_invoices(spark, tables_dir), min_baskets)

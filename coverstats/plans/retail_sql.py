@@ -85,3 +85,14 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS n_countries, list(country ORDER
 FROM (SELECT DISTINCT {_CUSTOMER} AS customer_id, country FROM invoice_lines)
 WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2
 """
+
+PRODUCTS_IN_TEN_SHARED_BASKETS_SQL = """
+WITH items AS (SELECT DISTINCT transaction_id, product_id FROM invoice_lines WHERE quantity > 0),
+     sold AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+     pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_both
+               FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+               GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT product_a, product_b, n_both, a.n AS n_a, b.n AS n_b,
+       CAST(n_both AS DOUBLE) * (SELECT count(DISTINCT transaction_id) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""

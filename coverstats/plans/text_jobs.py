@@ -81,3 +81,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:
     """Words with a share of at least ``phi`` of all occurrences, with estimated counts."""
     return sketches.frequent_items(words.words(_lines(spark, tables_dir)), "word", phi)
+
+
+def document_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each document apart from the rest."""
+    return words.document_keywords(_lines(spark, tables_dir), n)

@@ -64,3 +64,12 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM text_lines) AS n_documents,
        n_distinct_words, avg_word_length
 FROM ({MEAN_DISTINCT_WORD_LENGTH_SQL})
 """
+
+TEN_KEYWORDS_PER_DOCUMENT_SQL = f"""
+WITH counts AS ({TERM_COUNTS_PER_DOCUMENT_SQL}),
+     spread AS (SELECT word, count(*) AS df FROM counts GROUP BY word),
+     scored AS (SELECT doc_id, word, round(n * ln((SELECT count(DISTINCT doc_id) FROM text_lines) / df), 6) AS score
+                FROM counts JOIN spread USING (word))
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -30,6 +30,8 @@ CASES = [
     (text_jobs.top_words, text_sql.TOP_TWENTY_WORDS_SQL),
     (text_jobs.word_counts_by_source, text_sql.WORD_COUNTS_PER_SOURCE_SQL),
     (text_jobs.document_word_totals, text_sql.WORD_TOTALS_PER_DOCUMENT_SQL),
+    (text_jobs.document_keywords, text_sql.TEN_KEYWORDS_PER_DOCUMENT_SQL),
+    (retail_jobs.products_bought_together, retail_sql.PRODUCTS_IN_TEN_SHARED_BASKETS_SQL),
 ]
 
 
