@@ -7,6 +7,7 @@ by the run and removed by it when the run ends; nothing else is ever deleted.
 
 from __future__ import annotations
 
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,14 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.root = new_work_path(spark, label)
-        self._n = 0
+        self._numbers = itertools.count(1)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def save(self, df: DataFrame, name: str | None = None) -> DataFrame:
         """Write ``df`` as Parquet under this run's folder and return the table read back."""
-        self._n += 1
-        target = self.path(name or f"step-{self._n:05d}")
+        target = self.path(name or f"step-{next(self._numbers):05d}")
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coverstats.operators import blocks
 from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
 from coverstats.operators import kcenter as kc
@@ -131,6 +132,18 @@ def test_greedy_cover_matches_brute_force(spark, mode, radius, alpha):
     assert left == want_left
 
 
+@pytest.mark.parametrize("radius", [0.2, 2.0])
+def test_cover_over_many_blocks_matches_brute_force(spark, monkeypatch, radius):
+    monkeypatch.setattr(kc, "MAX_LOCAL_ROWS", 0)
+    monkeypatch.setattr(kc, "FIRST_BLOCKS", 3)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(23)
+    coords = [tuple(p) for p in rng.normal(size=(300, 2)).round(1)]
+    weights = [int(v) for v in rng.integers(0, 5, size=300)]
+    picks, left = kc.greedy_cover(points_df(spark, coords, weights), 2, 3, radius)
+    assert ([p.id for p in picks], left) == brute_cover(coords, weights, 3, radius, 0.0)
+
+
 def test_range_join_equals_all_pairs(spark):
     rng = np.random.default_rng(11)
     coords = [tuple(p) for p in rng.uniform(-1, 1, size=(150, 3)).round(2)]
