@@ -4,6 +4,7 @@ import numpy as np
 
 from coverstats.operators import kernels
 from coverstats.plans import geometry_jobs
+from tests.test_two_round_brute_force import py_search
 
 
 def test_every_pickup_has_a_cluster_and_z_are_outliers(spark, sf0001):
@@ -27,3 +28,17 @@ def test_daily_objective(spark, sf0001):
         d = np.sort(kernels.distance_block(np.array(list(members.values())), np.array(centers[day])).min(axis=1))[::-1]
         want[day] = (len(d), len(centers[day]), d[min(1, len(d) - 1)])
     assert got == want
+
+
+def test_direct_search_summary_and_outliers(spark, sf0001):
+    rows = geometry_jobs.feature_points(spark, sf0001).orderBy("id").collect()
+    points = [(r["id"], tuple(r[f"x{i}"] for i in range(8)), 1) for r in rows]
+    ids, first, last, guesses = py_search(points, 3, 10, 0.0)
+    x = np.array([p[1] for p in points])
+    nearest = kernels.distance_block(x, np.array([p[1] for i in ids for p in points if p[0] == i])).min(axis=1)
+    s = geometry_jobs.kcenter_summary(spark, sf0001, k=3, z=10).first()
+    assert (s["n"], s["initial_guess"], s["final_guess"], s["n_guesses"]) == (len(points), first, last, guesses)
+    assert s["objective"] == np.sort(nearest)[::-1][10]
+    assert s["input_diameter"] == kernels.distance_block(x, x).max()
+    outliers = geometry_jobs.kcenter_outlier_points(spark, sf0001, k=3, z=10).collect()
+    assert {r["point_id"] for r in outliers} == {p[0] for p, d in zip(points, nearest) if d > 3.0 * last}
