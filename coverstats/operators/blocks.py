@@ -3,10 +3,12 @@
 A ball weight is the total weight of the points within a radius of a point. Testing every pair
 of points takes time that grows with n squared, so points are first sorted along a Z-order
 curve and packed into blocks of at most ``BLOCK_ROWS`` rows, each with its bounding box and
-total weight. For a block of points and a block of targets, the boxes mostly settle the matter:
-targets too far away are skipped, targets wholly within the radius add their total weight, and
-only blocks at the edge of the balls are compared point by point, by a NumPy kernel that gets
-two blocks at a time. No task ever holds more than a few blocks.
+total weight. For two blocks, the boxes mostly settle the matter: targets too far away are
+skipped, targets wholly within the radius add their total weight, and only blocks at the edge of
+the balls are compared point by point, by a NumPy kernel that gets two blocks at a time.
+
+Balls of several radii, and of several choices of points, are weighed in one pass (see
+:class:`Cover`).
 
 Blocks are numbered within groups, about as many groups as there are blocks in each, so that a
 block is first compared with the groups and then with the blocks of the near ones.
@@ -22,11 +24,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverstats.operators.kernels import distances_to, within_block
+from coverstats.operators.kernels import distances_to, within_radii
 from coverstats.operators.workspace import Workspace
 from coverstats.session import ship_package
 
 BLOCK_ROWS = 1024
+# Blocks whose sums a task keeps before it passes them on.
+_OPEN_BLOCKS = 64
+_KERNEL_ROWS = 128
 # Boxes are judged with this relative margin, so that rounding never settles a pair at the edge.
 _MARGIN = 1e-9
 _SCHEMA = "g int, b bigint, w bigint, lo array<double>, hi array<double>, ids array<bigint>, weights array<bigint>, x array<double>"
@@ -35,16 +40,31 @@ _SCHEMA = "g int, b bigint, w bigint, lo array<double>, hi array<double>, ids ar
 @dataclass(frozen=True)
 class Blocks:
     """``table`` has one row per block: its group ``g``, number ``b``, total weight ``w``, box
-    (``lo``, ``hi``) and its points (``ids``, ``weights``, and coordinates ``x`` row by row).
-    ``count`` bounds the number of blocks."""
+    (``lo``, ``hi``) and its points (``ids``, ``weights``, and coordinates ``x`` row by row)."""
 
     table: DataFrame
     groups: int
     dim: int
-    count: int
 
-    def weight(self) -> int:
-        return int(self.table.agg(F.sum("w")).collect()[0][0] or 0)
+
+@dataclass(frozen=True)
+class Cover:
+    """The points to weigh in balls of ``radius``: all, or those that the last center reaches first.
+
+    A center covers the points within ``reach``.
+    """
+
+    radius: float
+    reach: float = 0.0
+    centers: tuple[tuple[float, ...], ...] = ()
+
+    def chosen(self, x: np.ndarray) -> np.ndarray:
+        found = np.ones(len(x), dtype=bool)
+        for center in self.centers[-1:]:
+            found &= distances_to(x, center) <= self.reach
+        for center in self.centers[:-1]:
+            found &= distances_to(x, center) > self.reach
+        return found
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -95,87 +115,134 @@ def pack(points: DataFrame, dim: int, ws: Workspace) -> Blocks:
     ordered = keyed.repartitionByRange(groups, "key", "id").sortWithinPartitions("key", "id")
     table = ordered.select(F.spark_partition_id().alias("g"), "id", "weight", *xs).mapInPandas(cut, _SCHEMA)
     table = ws.save(table)
-    return Blocks(table, groups, dim, table.count())
+    return Blocks(table, groups, dim)
 
 
-def beyond(blocks: Blocks, center: tuple[float, ...], radius: float, ws: Workspace) -> Blocks:
-    """The points farther than ``radius`` from ``center``, in the same blocks; empty ones go."""
-    dim, c = blocks.dim, np.array(center)
+def chosen_boxes(blocks: Blocks, covers: dict[int, Cover]) -> DataFrame:
+    """``cover, g, t, w, lo, hi``: weight and box of the points that each cover chooses in each block."""
+    dim = blocks.dim
 
     def run(frames):
         for pdf in frames:
             rows = []
             for r in pdf.itertuples():
                 x = r.x.reshape(-1, dim)
-                far = distances_to(x, c) > radius
-                if far.any():
-                    rows.append(_block(r.g, r.b, r.ids[far], r.weights[far], x[far]))
-            yield _frame(rows)
-
-    return Blocks(ws.save(blocks.table.mapInPandas(run, _SCHEMA)), blocks.groups, dim, blocks.count)
+                for number, cover in covers.items():
+                    own = cover.chosen(x)
+                    if own.any():
+                        rows.append((number, r.g, r.b, int(r.weights[own].sum()), x[own].min(axis=0), x[own].max(axis=0)))
+            yield pd.DataFrame(rows, columns=["cover", "g", "t", "w", "lo", "hi"])
 
+    ship_package(blocks.table.sparkSession)
+    schema = "cover int, g int, t bigint, w bigint, lo array<double>, hi array<double>"
+    return blocks.table.select("g", "b", "weights", "x").mapInPandas(run, schema)
 
-def _norm(parts: list[Column]) -> Column:
-    total = parts[0] * parts[0]
-    for p in parts[1:]:
-        total = total + p * p
-    return F.sqrt(total)
 
+def links(blocks: Blocks, boxes: DataFrame, radii: dict[int, float]) -> DataFrame:
+    """``cover, q, t, w``: for each block ``q`` and cover, the weight that its balls may hold.
 
-def links(queries: Blocks, targets: Blocks, radius: float) -> DataFrame:
-    """``q, t, w``: for each query block, the target weight that its balls may hold.
-
-    One row for each target block ``t`` at the edge, and rows with a null ``t`` for weight that
-    lies within the radius of every point of the query block.
+    One row for each block ``t`` of ``boxes`` at the edge, and rows with a null ``t`` for weight
+    that lies within the radius of every point of ``q``.
     """
-    dims = range(queries.dim)
-    q_lo, q_hi = F.col("q_lo"), F.col("q_hi")
+    dims = range(blocks.dim)
 
-    def near(lo: Column, hi: Column) -> Column:
-        gap = _norm([F.greatest(F.lit(0.0), q_lo[i] - hi[i], lo[i] - q_hi[i]) for i in dims])
-        return gap <= F.lit(radius * (1.0 + _MARGIN))
+    def near(lo: str, hi: str) -> Column:
+        gaps = (f"pow(greatest(0D, q_lo[{i}] - {hi}[{i}], {lo}[{i}] - q_hi[{i}]), 2)" for i in dims)
+        return F.expr(f"sqrt({' + '.join(gaps)}) <= radius * {1.0 + _MARGIN}D")
 
-    def inside(lo: Column, hi: Column) -> Column:
-        span = _norm([F.greatest(q_hi[i] - lo[i], hi[i] - q_lo[i]) for i in dims])
-        return span <= F.lit(radius * (1.0 - _MARGIN))
+    def inside(lo: str, hi: str) -> Column:
+        spans = (f"pow(greatest(q_hi[{i}] - {lo}[{i}], {hi}[{i}] - q_lo[{i}]), 2)" for i in dims)
+        return F.expr(f"sqrt({' + '.join(spans)}) <= radius * {1.0 - _MARGIN}D")
 
-    lo, hi = F.col("lo"), F.col("hi")
-    boxes = targets.table.select("g", F.col("b").alias("t"), F.col("w").alias("t_w"), F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi"))
-    groups = targets.table.groupBy("g").agg(
-        F.sum("w").alias("w"), F.array(*[F.min(lo[i]) for i in dims]).alias("lo"), F.array(*[F.max(hi[i]) for i in dims]).alias("hi")
-    )
-    each = queries.table.select(F.col("b").alias("q"), F.col("lo").alias("q_lo"), F.col("hi").alias("q_hi"))
-    each = each.withColumn("g", F.explode(F.sequence(F.lit(0), F.lit(targets.groups - 1))))
-    found = each.join(groups, "g").where(near(lo, hi)).select("q", "q_lo", "q_hi", "w", F.when(~inside(lo, hi), F.col("g")).alias("split"))
+    def corner(least: str, side: str) -> Column:
+        return F.expr(f"array({', '.join(f'{least}({side}[{i}])' for i in dims)})").alias(side)
+
+    groups = boxes.groupBy("cover", "g").agg(F.sum("w").alias("w"), corner("min", "lo"), corner("max", "hi"))
+    each = blocks.table.select(F.col("b").alias("q"), F.col("lo").alias("q_lo"), F.col("hi").alias("q_hi"))
+    settings = F.array(*[F.struct(F.lit(number).alias("cover"), F.lit(float(r)).alias("radius")) for number, r in radii.items()])
+    each = each.select("*", F.inline(settings)).withColumn("g", F.explode(F.sequence(F.lit(0), F.lit(blocks.groups - 1))))
+    found = each.join(groups, ["cover", "g"]).where(near("lo", "hi"))
+    found = found.select("cover", "radius", "q", "q_lo", "q_hi", "w", F.when(~inside("lo", "hi"), F.col("g")).alias("split"))
     # A group at the edge is looked at block by block; one inside counts as a whole.
-    found = found.join(boxes, F.col("split") == F.col("g"), "left").where(F.col("split").isNull() | near(F.col("t_lo"), F.col("t_hi")))
-    edge = ~inside(F.col("t_lo"), F.col("t_hi"))
-    return found.select("q", F.when(edge, F.col("t")).alias("t"), F.coalesce("t_w", "w").alias("w"))
+    parts = boxes.select(F.col("cover").alias("t_cover"), "g", "t", F.col("w").alias("t_w"), F.col("lo").alias("t_lo"), F.col("hi").alias("t_hi"))
+    found = found.join(parts, (F.col("split") == F.col("g")) & (F.col("cover") == F.col("t_cover")), "left")
+    found = found.where(F.col("split").isNull() | near("t_lo", "t_hi"))
+    edge = ~inside("t_lo", "t_hi")
+    return found.select("cover", "q", F.when(edge, F.col("t")).alias("t"), F.coalesce("t_w", "w").alias("w"))
+
+
+def _weights_within(q: np.ndarray, x: np.ndarray, radii: list[float], weights: np.ndarray) -> np.ndarray:
+    """For each radius and row of ``q``, the weight of the rows of ``x`` within it, in pieces that fit the cache."""
+    found = np.zeros((len(radii), len(q)), dtype=np.int64)
+    middle, weights = q.mean(axis=0), weights.astype(np.float64)
+    for start in range(0, len(q), _KERNEL_ROWS):
+        rows = slice(start, start + _KERNEL_ROWS)
+        for i, near in enumerate(within_radii(q[rows], x, radii, middle)):
+            found[i, rows] = np.rint(near @ weights[i])
+    return found
 
 
-def weigh(found: DataFrame, queries: Blocks, targets: Blocks, radius: float) -> DataFrame:
-    """``id, ball_weight`` for every point of the query blocks in ``found`` (see :func:`links`)."""
-    dim = queries.dim
+def weigh(blocks: Blocks, boxes: DataFrame, covers: dict[int, Cover]) -> DataFrame:
+    """``cover, id, ball_weight``: the chosen weight in the ball of every point, for each cover.
+
+    Points with nothing chosen near them may be missing.
+    """
+    dim = blocks.dim
+
+    def flush(sums: dict[int, tuple[np.ndarray, dict[int, np.ndarray]]]) -> pd.DataFrame:
+        found = [(number, ids, part) for ids, parts in sums.values() for number, part in parts.items()]
+        sums.clear()
+        return pd.DataFrame(
+            {
+                "cover": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int32),
+                "id": np.concatenate([np.zeros(0, np.int64), *(f[1] for f in found)]),
+                "part": np.concatenate([np.zeros(0, np.int64), *(f[2] for f in found)]),
+            }
+        )
 
     def run(frames):
+        sums = {}
         for pdf in frames:
-            ids, parts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
             for r in pdf.itertuples():
+                if r.q not in sums and len(sums) == _OPEN_BLOCKS:
+                    yield flush(sums)
+                _, parts = sums.setdefault(r.q, (r.ids, {}))
+                numbers = [int(n) for n in r.numbers]
                 if r.x is None:
-                    part = np.full(len(r.ids), r.w, dtype=np.int64)
+                    found = (np.full(len(r.ids), w, dtype=np.int64) for w in r.ws)
                 else:
                     q, x = r.q_x.reshape(-1, dim), r.x.reshape(-1, dim)
-                    part = np.rint(within_block(q, x, radius, q.mean(axis=0)) @ r.weights.astype(np.float64)).astype(np.int64)
-                ids.append(r.ids)
-                parts.append(part)
-            yield pd.DataFrame({"id": np.concatenate(ids), "part": np.concatenate(parts)})
-
-    spark = queries.table.sparkSession
+                    own = np.array([covers[n].chosen(x) for n in numbers])
+                    used = own.any(axis=0)
+                    found = _weights_within(q, x[used], [covers[n].radius for n in numbers], (own * r.weights)[:, used])
+                for number, part in zip(numbers, found):
+                    parts[number] = parts[number] + part if number in parts else part
+        yield flush(sums)
+
+    spark = blocks.table.sparkSession
     ship_package(spark)
+    found = links(blocks, boxes, {number: c.radius for number, c in covers.items()})
     # Links are tiny rows with much work behind each, so they are spread by number, not by size.
+    # A pair of blocks is compared once for all covers.
     spread = found.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "q", "t")
-    pairs = spread.join(queries.table.select(F.col("b").alias("q"), "ids", F.col("x").alias("q_x")), "q").join(
-        targets.table.select(F.col("b").alias("t"), "weights", "x"), "t", "left"
+    spread = spread.groupBy("q", "t", "cover").agg(F.sum("w").alias("w")).groupBy("q", "t")
+    spread = spread.agg(F.collect_list(F.struct("cover", "w")).alias("found")).select("q", "t", F.col("found.cover").alias("numbers"), F.col("found.w").alias("ws"))
+    pairs = spread.join(blocks.table.select(F.col("b").alias("q"), "ids", F.col("x").alias("q_x")), "q").join(
+        blocks.table.select(F.col("b").alias("t"), "weights", "x"), "t", "left"
     )
-    parts = pairs.select("w", "ids", "q_x", "weights", "x").mapInPandas(run, "id bigint, part bigint")
-    return parts.groupBy("id").agg(F.sum("part").alias("ball_weight"))
+    parts = pairs.select("q", "numbers", "ws", "ids", "q_x", "weights", "x").mapInPandas(run, "cover int, id bigint, part bigint")
+    return parts.groupBy("cover", "id").agg(F.sum("part").alias("ball_weight"))
+
+
+def ball_weights(points: DataFrame, radius: float, dim: int) -> DataFrame:
+    """``id, ball_weight``: total weight of the points within ``radius`` of each point, itself included.
+
+    ``points`` has unique ``id``, ``weight`` and ``x0 ..``. The result is written to the shared
+    folder; the blocks are removed.
+    """
+    if radius < 0:
+        raise ValueError("radius must be >= 0")
+    out = Workspace(points.sparkSession, "ball-weights")
+    with Workspace(points.sparkSession, "ball-blocks") as ws:
+        blocks, covers = pack(points, dim, ws), {0: Cover(radius)}
+        return out.save(weigh(blocks, chosen_boxes(blocks, covers), covers).select("id", "ball_weight"))

@@ -7,6 +7,7 @@ bucket, or a coreset of at most L(k+z+1) rows). Distances follow the same evalua
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -93,8 +94,8 @@ class Search:
     n_guesses: int
 
 
-def within_block(a: np.ndarray, b: np.ndarray, r: float, shift: np.ndarray | None = None) -> np.ndarray:
-    """Boolean matrix of ``distance(a[i], b[j]) <= r``, decided on the exact distance.
+def within_radii(a: np.ndarray, b: np.ndarray, radii: Sequence[float], shift: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each radius, the boolean matrix of ``distance(a[i], b[j]) <= r``, decided on the exact distance.
 
     Squared distances are first estimated with one matrix product on coordinates shifted by
     ``shift`` (translation does not change distances and keeps the estimate's rounding
@@ -111,19 +112,25 @@ def within_block(a: np.ndarray, b: np.ndarray, r: float, shift: np.ndarray | Non
     est += na[:, None]
     est += nb[None, :]
     tol = 1e-12 * max(1.0, a.shape[1] / 8.0) * (float(na.max(initial=0.0)) + float(nb.max(initial=0.0))) + 1e-300
-    r2 = r * r
-    inside = est <= r2 - tol
-    unsure = est < r2 + tol
-    unsure &= ~inside
-    if unsure.any():
-        i, j = np.nonzero(unsure)
-        acc = None
-        for c in range(a.shape[1]):
-            diff = a[i, c] - b[j, c]
-            sq = diff * diff
-            acc = sq if acc is None else acc + sq
-        inside[i, j] = np.sqrt(acc) <= r
-    return inside
+    for r in radii:
+        r2 = r * r
+        inside = est <= r2 - tol
+        unsure = est < r2 + tol
+        unsure &= ~inside
+        if unsure.any():
+            i, j = np.nonzero(unsure)
+            acc = None
+            for c in range(a.shape[1]):
+                diff = a[i, c] - b[j, c]
+                sq = diff * diff
+                acc = sq if acc is None else acc + sq
+            inside[i, j] = np.sqrt(acc) <= r
+        yield inside
+
+
+def within_block(a: np.ndarray, b: np.ndarray, r: float, shift: np.ndarray | None = None) -> np.ndarray:
+    """:func:`within_radii` for one radius."""
+    return next(within_radii(a, b, [r], shift))
 
 
 def _map(fn, items: list, threads: int) -> list:

@@ -78,13 +78,3 @@ def pairs_within(
     joined = lhs.join(rhs, cond)
     out = joined.withColumn("d", euclidean(lx, rx)).where(F.col("d") <= F.lit(float(radius)))
     return out.drop(*[f"_c{i}" for i in range(g)], *[f"_k{i}" for i in range(g)])
-
-
-def ball_weights(points: DataFrame, radius: float, dim: int, grid_dims: int = 2) -> DataFrame:
-    """``id, ball_weight``: total weight of the points within ``radius`` of each point.
-
-    The point itself is always included (distance 0), so every point gets a row. The join
-    result is aggregated in the same stage, so candidate pairs are never shuffled or stored.
-    """
-    pairs = pairs_within(points, points, radius, dim, grid_dims=grid_dims)
-    return pairs.groupBy(F.col("lid").alias("id")).agg(F.sum("rweight").cast("bigint").alias("ball_weight"))

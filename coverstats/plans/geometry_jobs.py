@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverstats.operators import blocks
 from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
 from coverstats.operators import kcenter as kc
-from coverstats.operators.rangejoin import ball_weights as range_ball_weights
 from coverstats.session import new_work_path, read_table
 from coverstats.sources import points as src
 
@@ -107,7 +107,7 @@ def initial_radius(spark: SparkSession, tables_dir: str, k: int = 9, z: int = 30
 def ball_weights(spark: SparkSession, tables_dir: str, radius: float = 20.0) -> DataFrame:
     """Total weight within ``radius`` of each feature point."""
     pts = feature_points(spark, tables_dir)
-    return range_ball_weights(pts, radius, FEATURE_DIM).select(F.col("id").alias("point_id"), "ball_weight")
+    return blocks.ball_weights(pts, radius, FEATURE_DIM).select(F.col("id").alias("point_id"), "ball_weight")
 
 
 def farthest_first(spark: SparkSession, tables_dir: str, m: int = 10) -> DataFrame:

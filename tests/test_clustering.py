@@ -16,7 +16,7 @@ from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
 from coverstats.operators import kcenter as kc
 from coverstats.operators import kernels
-from coverstats.operators.rangejoin import ball_weights, pairs_within
+from coverstats.operators.rangejoin import pairs_within
 
 # Fifteen planar points: groups of four near (1,1), (4,1) and (1,4), and strays at
 # (2,2), (2.2,2) and (4,4). Line order is the id.
@@ -36,30 +36,23 @@ def points_df(spark, coords, weights=None):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.fixture(params=["local", "distributed"])
-def mode(request, monkeypatch):
-    if request.param == "distributed":
-        monkeypatch.setattr(kc, "MAX_LOCAL_ROWS", 0)
-    return request.param
-
-
 def search(spark, coords, k, z, alpha=0.0, weights=None):
     return kc.kcenter_search(points_df(spark, coords, weights), len(coords[0]), k, z, alpha)
 
 
-def test_unit_weights_one_dimension(spark, mode):
+def test_unit_weights_one_dimension(spark):
     res = search(spark, [(0.0,), (2.0,), (4.0,), (100.0,)], k=1, z=1)
     assert (res.initial_guess, res.final_guess, res.n_guesses) == (1.0, 2.0, 2)
     assert [p.id for p in res.centers] == [1]
 
 
-def test_weight_moves_the_center(spark, mode):
+def test_weight_moves_the_center(spark):
     res = search(spark, [(0.0,), (2.0,), (4.0,), (100.0,)], k=1, z=1, weights=[1, 1, 1, 5])
     assert (res.initial_guess, res.final_guess, res.n_guesses) == (1.0, 64.0, 7)
     assert [p.id for p in res.centers] == [3]
 
 
-def test_zero_first_radius_moves_on(spark, mode):
+def test_zero_first_radius_moves_on(spark):
     res = search(spark, [(0.0,), (0.0,), (5.0,), (9.0,)], k=1, z=0)
     assert res.initial_guess == 0.0
     assert res.n_guesses == 3 and res.final_guess == 4.0
@@ -74,7 +67,7 @@ def test_zero_first_radius_moves_on(spark, mode):
         (0, 1.5999999999999996, 6, 4.242640687119285),
     ],
 )
-def test_recorded_small_set(spark, mode, z, final, guesses, objective):
+def test_recorded_small_set(spark, z, final, guesses, objective):
     pts = points_df(spark, SMALL_SET)
     res = kc.kcenter_search(pts, 2, 3, z, 0.0)
     assert res.initial_guess == 0.04999999999999999
@@ -122,7 +115,7 @@ def brute_cover(x, w, k, r, alpha):
 
 
 @pytest.mark.parametrize("radius,alpha", [(0.3, 0.0), (0.15, 2.0), (0.0, 0.0)])
-def test_greedy_cover_matches_brute_force(spark, mode, radius, alpha):
+def test_greedy_cover_matches_brute_force(spark, radius, alpha):
     rng = np.random.default_rng(3)
     coords = [tuple(p) for p in rng.normal(size=(120, 2)).round(1)]
     weights = [int(v) for v in rng.integers(0, 5, size=120)]
@@ -134,8 +127,6 @@ def test_greedy_cover_matches_brute_force(spark, mode, radius, alpha):
 
 @pytest.mark.parametrize("radius", [0.2, 2.0])
 def test_cover_over_many_blocks_matches_brute_force(spark, monkeypatch, radius):
-    monkeypatch.setattr(kc, "MAX_LOCAL_ROWS", 0)
-    monkeypatch.setattr(kc, "FIRST_BLOCKS", 3)
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(23)
     coords = [tuple(p) for p in rng.normal(size=(300, 2)).round(1)]
@@ -156,8 +147,17 @@ def test_range_join_equals_all_pairs(spark):
             if math.sqrt(sum((coords[i][c] - coords[j][c]) ** 2 for c in range(3))) <= r
         }
         assert got == want
-    bw = {r["id"]: r["ball_weight"] for r in ball_weights(df, 0.3, 3).collect()}
-    assert sum(1 for _ in bw) == len(coords)
+
+
+@pytest.mark.parametrize("radius", [0.0, 0.3, 1.5, 9.0])
+def test_ball_weights_equal_all_pairs(spark, monkeypatch, radius):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(12)
+    coords = rng.uniform(-1, 1, size=(400, 3)).round(1)
+    weights = rng.integers(0, 5, size=400)
+    want = (kernels.distance_block(coords, coords) <= radius) @ weights
+    found = blocks.ball_weights(points_df(spark, [tuple(p) for p in coords], list(weights)), radius, 3)
+    assert dict(found.collect()) == dict(enumerate(want))
 
 
 def test_diameter_matches_all_pairs(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from coverstats.plans import geometry_jobs, retail_jobs, text_jobs
-from coverstats.operators.rangejoin import ball_weights
+from coverstats.operators.rangejoin import pairs_within
 
 FORBIDDEN = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -51,7 +51,7 @@ def test_top_products_is_a_bounded_top_k(spark, sf001):
 
 def test_range_join_is_an_equi_join(spark, sf001):
     pts = geometry_jobs.feature_points(spark, sf001)
-    plan = plan_of(ball_weights(pts, 20.0, 8))
+    plan = plan_of(pairs_within(pts, pts, 20.0, 8))
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
     for op in FORBIDDEN:
         assert op not in plan
