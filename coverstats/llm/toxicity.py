@@ -1,7 +1,7 @@
 """Toxicity severity by cumulative-link ordinal regression.
 
 Grades are whole numbers from 0 (harmless) upwards. The model gives each text one number, a
-weighted sum of its character n-grams, and compares it with one threshold between each two
+weighted sum of its distinct character n-grams, and compares it with one threshold between each two
 neighbouring grades: all thresholds share the weights. The result is the expected grade and
 the most probable one. Weights come from about ``per_grade`` labelled texts of each grade,
 weighted by how many texts the grade really has.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverstats.llm.arrays import add_columns, group_sums
+from coverstats.llm.arrays import add_columns, owners
 from coverstats.llm.linear import FollowTheLeader, bounded_sample, examples, grams
 
 ORDERS, BITS = (5,), 20
@@ -35,7 +35,8 @@ class SeverityModel(NamedTuple):
 
     def grade_probabilities(self, column: pa.Array) -> np.ndarray:
         (found,), offsets = grams(column, ORDERS, BITS)
-        score = group_sums(self.weights[found].astype(np.float64), offsets)
+        once = np.unique(owners(offsets) << BITS | found)
+        score = np.bincount(once >> BITS, self.weights[once & ((1 << BITS) - 1)], len(column))
         found = _probabilities(score, self.thresholds)
         found[np.diff(offsets) == 0] = np.arange(len(self.grades)) == 0
         return found

@@ -2,6 +2,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,13 @@ def test_severity_follows_the_grade(spark):
     assert toxicity.severity(frame(spark, ["x"]), toxicity.fit(table, table.limit(0), "label")).first().severity == 0
 
 
+def test_severity_counts_repeated_passages_once():
+    weights = np.random.RandomState(2).normal(size=1 << toxicity.BITS).astype(np.float32)
+    model = toxicity.SeverityModel(np.arange(2.0), weights, np.zeros(1))
+    once, often = model.grade_probabilities(pa.array(["some words " * 2, "some words " * 50]))
+    assert once == pytest.approx(often)
+
+
 def test_losses_equal_counts_by_hand(spark):
     texts = ["abab", "abba", "bbbb", None, ""]
     docs = frame(spark, texts)
