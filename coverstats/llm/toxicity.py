@@ -70,6 +70,7 @@ def fit(
     data = examples(sample, "label", ORDERS, BITS, relative=False)
     share = np.array([counts[int(g)] / min(counts[int(g)], per_grade) for g in levels])
     data = data._replace(value=np.minimum(data.value, 1), label=np.searchsorted(levels, data.label))
+    share /= share[data.label].mean() if len(data.label) else 1  # step sizes and penalties act alike at every table size
     leader = FollowTheLeader((1 << BITS,), rate=0.1, l1=1.0, l2=0.1)
     total = np.cumsum([counts[int(g)] for g in levels]) / sum(counts.values())
     thresholds = np.log(total[:-1] / (1 - total[:-1]))

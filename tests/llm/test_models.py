@@ -50,6 +50,17 @@ def test_severity_follows_the_grade(spark):
     assert toxicity.severity(frame(spark, ["x"]), toxicity.fit(table, table.limit(0), "label")).first().severity == 0
 
 
+def test_severity_does_not_depend_on_the_number_of_labels(spark, monkeypatch):
+    # Made-up texts; the same sample stands for 1,000 labels, then for a million.
+    table = frame(spark, ["quiet words here", "loud vilefiend here", "words", "vilefiend"] * 50).withColumn("label", (F.col("doc_id") % 2).cast("int"))
+    picked, models = table.select(F.col("doc_id").alias("id"), "label"), []
+    for times in (1, 1000):
+        monkeypatch.setattr(toxicity, "bounded_sample", lambda *_, n=times: (picked, {0: 900 * n, 1: 100 * n}))
+        models.append(toxicity.fit(table.coalesce(1).sortWithinPartitions("doc_id"), table, "label", per_grade=100))
+    assert models[0].thresholds == pytest.approx(models[1].thresholds)
+    assert models[0].weights == pytest.approx(models[1].weights)
+
+
 def test_severity_counts_repeated_passages_once():
     weights = np.random.RandomState(2).normal(size=1 << toxicity.BITS).astype(np.float32)
     model = toxicity.SeverityModel(np.arange(2.0), weights, np.zeros(1))
