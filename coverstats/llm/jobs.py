@@ -31,9 +31,7 @@ def _joined(items: Column) -> Column:
 
 def document_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles the texts labelled good than all others."""
-    docs = _documents(spark, tables_dir)
-    models = lm_score.fit(docs, read_table(spark, tables_dir, "labels").where("quality = 1"))
-    return lm_score.score(docs, models).drop("text")
+    return lm_score.score(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels").where("quality = 1"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

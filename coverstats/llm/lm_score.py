@@ -1,114 +1,180 @@
 """Score documents by cross-entropy difference between two language models.
 
-One model describes the wanted texts, the other all remaining texts. Both are character
-trigram models over the same vocabulary (the most frequent characters; all others share one
-symbol), with the same smoothing, so that their losses can be compared character by character.
-A document's score is its mean loss under the wanted model minus that under the background
-model, in bits: the lower, the more it resembles the wanted texts.
-
-Character and trigram counts cover every text. Null and empty texts have no characters: their
-losses are null. Rows without an id belong to the background. With no wanted text at all,
-the wanted model knows nothing and gives every character the same loss.
+One model describes the wanted texts, the other all remaining texts. Both are bigram models over
+all words of the corpus, smoothed alike, so that their losses can be compared word by word. A
+document's score is its mean loss under the wanted model minus that under the background model,
+in bits: the lower, the more it resembles the wanted texts.
+
+Words are runs of letters, digits and marks; in scripts without spaces each character is a word,
+as is every other visible character. Each text ends with an end mark, which is predicted too and
+also stands before the first word. Each document is judged by the counts of all other documents:
+words that only it has would else tell which model it belongs to, not what it resembles.
+
+Null texts and texts without a word have no losses. Rows without an id belong to the background.
+With no wanted text at all, the wanted model equals that of all texts.
+
+Counts grow with the corpus, so they stay in a table. Documents are dealt into blocks; a block
+counts each word and pair once and gets back the totals of those that other blocks have too. No
+word is counted more often than there are blocks, however frequent it is. Counts are added up in
+ranges of fingerprints, whose number grows with the corpus, and travel as arrays.
 """
 
 from __future__ import annotations
 
+import os
+import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from coverstats.llm.arrays import add_columns, characters, group_sums, map_slices
-
-BITS = 7
-_SYMBOLS = 1 << BITS
-_SMOOTHING = 5.0
-
-
-class Models(NamedTuple):
-    """Loss in bits of each character after each two others, for both models."""
-
-    vocabulary: np.ndarray
-    wanted: np.ndarray
-    background: np.ndarray
-
-    def trigrams(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _trigrams(column, self.vocabulary)
-
-
-def _trigrams(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each character, the number of the trigram that ends there; symbol 0 precedes a text."""
+from pyspark.sql import types as T
+
+from coverstats.llm.arrays import characters, group_sums, map_slices, mix, owners, range_hashes
+from coverstats.operators.workspace import Workspace
+
+#: Thai to Tibetan, Burmese, Khmer, kana, Chinese characters: written without spaces between words.
+_UNSPACED = ((0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x31F0, 0x3200), (0x3400, 0xA000), (0xF900, 0xFB00))
+_END = np.int64(2)
+#: Bytes of text for each range of fingerprints.
+_RANGE_BYTES = 8 << 20
+_LOSSES = T.StructType([T.StructField("n_scored", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in ("wanted_loss", "background_loss", "loss_difference"))])
+_COUNTS = "range long, block long, gram array<long>, wanted array<long>, background array<long>"
+_SUMS = ("n_words", "wanted_words", "background_words")
+_TOTALS = "block long, gram array<long>, all_wanted array<long>, all_background array<long>, " + ", ".join(f"{c} long" for c in _SUMS)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """For each character of the first plane: 0 for gaps, 1 inside words, 2 for a word of its own."""
+    first = {"L": 1, "N": 1, "M": 1, "Z": 0, "C": 0}
+    kinds = np.array([first.get(unicodedata.category(chr(i))[0], 2) for i in range(0x10000)], np.uint8)
+    for start, end in _UNSPACED:
+        kinds[start:end][kinds[start:end] == 1] = 2
+    return kinds
+
+
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Even fingerprints of all words, odd ones of each word with the one before; text offsets."""
     points, offsets = characters(column)
-    symbols = vocabulary[np.minimum(points, len(vocabulary) - 1)].astype(np.int32)
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    before = np.concatenate([np.zeros(1, np.int32), symbols])[: len(symbols)]
-    before[starts] = 0
-    earlier = np.concatenate([np.zeros(1, np.int32), before])[: len(symbols)]
-    earlier[starts] = 0
-    return earlier << 2 * BITS | before << BITS | symbols, offsets
-
-
-def _sum_counts(rows: DataFrame, kernel, key: str, *counts: str) -> pa.Table:
-    """Add up the counts that ``kernel`` gives for each key; keys are bounded by the vocabulary."""
-    fields = ", ".join(f"{name} long" for name in (key, *counts))
-    return map_slices(rows, kernel, fields).groupBy(key).agg(*(F.sum(c).alias(c) for c in counts)).toArrow()
-
-
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Interpolated trigram losses from counts of (earlier, before, symbol)."""
-    pairs, single = counts.sum(axis=0), counts.sum(axis=(0, 1))
-    chance = (single + 1) / (single.sum() + _SYMBOLS)
-    for own in (pairs, counts):
-        chance = (own + _SMOOTHING * chance) / (own.sum(axis=-1, keepdims=True) + _SMOOTHING)
-    return -np.log2(chance).astype(np.float32).reshape(-1)
-
-
-def fit(docs: DataFrame, wanted: DataFrame, id_column: str = "doc_id", text: str = "text") -> Models:
-    """Count all texts; those whose id is in the table ``wanted`` go into the wanted model.
-
-    Wanted ids grow with the documents, so both tables are shuffled, once, at every size.
+    kind = np.where(points < 0x10000, _kinds()[points & 0xFFFF], 2)
+    joined = np.zeros(len(points) + 1, bool)
+    joined[1:-1] = (kind[1:] == 1) & (kind[:-1] == 1)
+    joined[offsets] = False
+    starts, ends = np.flatnonzero((kind > 0) & ~joined[:-1]), np.flatnonzero((kind > 0) & ~joined[1:]) + 1
+    values = mix((points.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    words = range_hashes(values, starts, ends).view(np.int64) & ~np.int64(1)
+    bounds = np.searchsorted(starts, offsets)
+    full = np.diff(bounds) > 0
+    words = np.insert(words, bounds[1:][full], _END)
+    before = np.concatenate([[_END], words[:-1]])[: len(words)]
+    pairs = mix(mix(before.view(np.uint64)) + words.view(np.uint64)).view(np.int64) | np.int64(1)
+    return words, pairs, bounds + np.concatenate([[0], np.cumsum(full)])
+
+
+def _count_block(piece: pa.RecordBatch, bits: int) -> Iterator[pa.RecordBatch]:
+    """How often the wanted and the other texts of each block have each word and pair, by range."""
+    block = piece.column("block").to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        part = piece.slice(start, end - start)
+        words, pairs, offsets = _grams(part.column("text"))
+        wanted = np.tile(part.column("wanted").to_numpy(zero_copy_only=False).astype(bool)[owners(offsets)], 2)
+        gram, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+        n = np.bincount(place, minlength=len(gram))
+        n_wanted = np.bincount(place[wanted], minlength=len(gram))
+        ranges, first = np.unique(gram >> np.int64(63 - bits), return_index=True)
+        lists = _lists(np.append(first, len(gram)), gram, n_wanted, n - n_wanted)
+        yield pa.RecordBatch.from_arrays([pa.array(ranges), pa.array(np.full(len(ranges), block[start])), *lists], ["range", "block", "gram", "wanted", "background"])
+
+
+def _lists(offsets: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v, pa.int64())) for v in values]
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).combine_chunks().flatten().to_numpy()
+
+
+def _add_up(counts: pa.Table) -> pa.Table:
+    """The totals of one range, for each block that shares them; its words are summed in the first row."""
+    gram, place, n = np.unique(_flat(counts, "gram"), return_inverse=True, return_counts=True)
+    totals = [np.bincount(place, _flat(counts, c), len(gram)).astype(np.int64) for c in ("wanted", "background")]
+    shared = n[place] > 1
+    lengths = counts.column("gram").combine_chunks().value_lengths().to_numpy()
+    kept = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(lengths)])]
+    at, is_word = place[shared], gram % 2 == 0
+    sums = np.zeros((3, len(counts)), np.int64)
+    sums[:, 0] = is_word.sum(), *(t[is_word].sum() for t in totals)
+    return pa.table([counts.column("block"), *_lists(kept, gram[at], *(t[at] for t in totals)), *map(pa.array, sums)], ["block", "gram", "all_wanted", "all_background", *_SUMS])
+
+
+def _counts_elsewhere(grams: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, known: pa.Table) -> np.ndarray:
+    """For each position, how often all other documents have its gram: wanted ones, then the rest."""
+    owner = owners(offsets)
+    gram, place = np.unique(grams, return_inverse=True)
+    totals = np.stack([np.bincount(place[wanted[owner] == side], minlength=len(gram)) for side in (True, False)])
+    given = _flat(known, "gram")
+    at = np.searchsorted(gram, given)
+    found = np.flatnonzero(at < len(gram))
+    found = found[gram[at[found]] == given[found]]
+    for row, name in enumerate(("all_wanted", "all_background")):
+        totals[row, at[found]] = _flat(known, name)[found]
+    _, same, n = np.unique(owner * len(gram) + place, return_inverse=True, return_counts=True)
+    own = n[same]
+    return totals[:, place] - np.stack([own * wanted[owner], own * ~wanted[owner]])
+
+
+def _mean_losses(column: pa.Array, wanted: np.ndarray, known: pa.Table, sizes: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, and its mean loss under both models."""
+    words, pairs, offsets = _grams(column)
+    length = np.diff(offsets)
+    single, double = (_counts_elsewhere(g, offsets, wanted, known) for g in (words, pairs))
+    before = np.arange(len(words)) - 1
+    before[offsets[:-1][length > 0]] = offsets[1:][length > 0] - 1
+    chance = (single.sum(axis=0) + 1) / ((sizes.sum() - length)[owners(offsets)] + vocabulary + 1)
+    out = []
+    for side, mine in enumerate((wanted, ~wanted)):
+        own = chance
+        for count, total in ((single[side], (sizes[side] - length * mine)[owners(offsets)]), (double[side], single[side][before])):
+            own = np.where(total > 0, (count / np.maximum(total, 1) + own) / 2, own)
+        out.append(group_sums(-np.log2(own), offsets) / np.maximum(length, 1))
+    return length, *out
+
+
+def score(docs: DataFrame, wanted: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Replace the text by ``n_scored`` words, ``wanted_loss``, ``background_loss`` and ``loss_difference``.
+
+    Texts whose id is in the table ``wanted`` make up the wanted model, all others the background.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    work = Workspace(docs.sparkSession, "language-models")
+    others = F.struct(*(c for c in docs.columns if c != text)).alias("other")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), others)
     ids = wanted.select(F.col(id_column).alias("id"), F.lit(True).alias("wanted")).distinct()
-    rows = texts.join(ids.hint("merge"), "id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-
-    def count_characters(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        point, n = np.unique(characters(piece.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(point.astype(np.int64)), pa.array(n)], ["point", "n"])
-
-    found = _sum_counts(texts.select("text"), count_characters, "point", "n")
-    point, n = found.column("point").to_numpy(), found.column("n").to_numpy()
-    vocabulary = np.zeros(0x110000, np.uint8)
-    vocabulary[point[np.lexsort((point, -n))[: _SYMBOLS - 1]]] = np.arange(1, min(len(point), _SYMBOLS - 1) + 1)
-
-    def count_trigrams(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found, offsets = _trigrams(piece.column("text"), vocabulary)
-        marked = np.repeat(piece.column("wanted").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
-        counts = [np.bincount(found[marked == side], minlength=_SYMBOLS**3) for side in (True, False)]
-        used = np.flatnonzero(counts[0] + counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], ["trigram", "wanted", "background"])
-
-    found = _sum_counts(rows, count_trigrams, "trigram", "wanted", "background")
-    tables = []
-    for side in ("wanted", "background"):
-        counts = np.zeros(_SYMBOLS**3)
-        counts[found.column("trigram").to_numpy()] = found.column(side).to_numpy()
-        tables.append(_losses(counts.reshape((_SYMBOLS,) * 3)))
-    return Models(vocabulary, *tables)
-
-
-def score(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
-    """Add ``n_scored`` characters, ``wanted_loss``, ``background_loss`` and ``loss_difference``."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def kernel(column: pa.Array) -> dict[str, pa.Array]:
-        found, offsets = shared.value.trigrams(column)
-        size = np.diff(offsets)
-        wanted, background = (group_sums(t[found].astype(np.float64), offsets) / np.maximum(size, 1) for t in (shared.value.wanted, shared.value.background))
-        names = {"wanted_loss": wanted, "background_loss": background, "loss_difference": wanted - background}
-        return {"n_scored": pa.array(size)} | {name: pa.array(v, mask=size == 0) for name, v in names.items()}
-
-    return add_columns(docs, kernel, "n_scored long, wanted_loss double, background_loss double, loss_difference double", text)
+    rows = texts.join(ids.hint("merge"), "id", "left").select("text", "other", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+
+    def deal(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        block = np.full(piece.num_rows, int.from_bytes(os.urandom(8)) >> 1)
+        yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(block)], [*piece.schema.names, "block"])
+
+    # Block numbers are random: once saved, they stay the same for both uses.
+    rows = work.save(map_slices(rows, deal, T.StructType([*rows.schema, T.StructField("block", T.LongType())])))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (size // _RANGE_BYTES).bit_length()
+    counted = map_slices(rows.select("block", "text", "wanted"), lambda piece: _count_block(piece, bits), _COUNTS)
+    totals = work.save(counted.groupBy("range").applyInArrow(_add_up, _TOTALS))
+    vocabulary, *sizes = (n or 0 for n in totals.agg(*(F.sum(c) for c in _SUMS)).first())
+    sizes = np.array(sizes)
+
+    def judge(texts: pa.Table, known: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        marked = texts.column("wanted").to_numpy().astype(bool)
+        length, good, rest = _mean_losses(texts.column("text").combine_chunks(), marked, known, sizes, vocabulary)
+        losses = [pa.array(v, mask=length == 0) for v in (good, rest, good - rest)]
+        return pa.table([texts.column("other"), pa.array(length), *losses], ["other", *_LOSSES.names])
+
+    known = totals.select("block", "gram", "all_wanted", "all_background")
+    judged = rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(judge, T.StructType([rows.schema["other"], *_LOSSES]))
+    return judged.select(*(F.col("other")[c].alias(c) for c in docs.columns if c != text and c not in _LOSSES.names), *_LOSSES.names)

@@ -69,28 +69,43 @@ def test_severity_counts_repeated_passages_once():
 
 
 def test_losses_equal_counts_by_hand(spark):
-    texts = ["abab", "abba", "bbbb", None, ""]
+    texts = ["a b a, b", "a b b a", "b b b", "c a b", "我们 a我", None, " "]
+    split = [["a", "b", "a", ",", "b"], ["a", "b", "b", "a"], ["b", "b", "b"], ["c", "a", "b"], ["我", "们", "a", "我"]]
     docs = frame(spark, texts)
-    wanted = docs.where("doc_id < 2")
-    rows = lm_score.score(docs, lm_score.fit(docs, wanted)).orderBy("doc_id").collect()
-
-    def loss(text, known):
-        marks, out = {"b": 1, "a": 2}, 0.0
-        seen = [(0, 0, *(marks[c] for c in t)) for t in known]
-        triples = [t[k : k + 3] for t in seen for k in range(len(t) - 2)]
-        own = (0, 0, *(marks[c] for c in text))
-        for k in range(len(own) - 2):
-            a, b, c = own[k : k + 3]
-            chance = (sum(t[2] == c for t in triples) + 1) / (len(triples) + 128)
-            pairs = [t for t in triples if t[1] == b]
-            chance = (sum(t[2] == c for t in pairs) + 5 * chance) / (len(pairs) + 5)
-            whole = [t for t in triples if t[:2] == (a, b)]
-            out -= math.log2((sum(t[2] == c for t in whole) + 5 * chance) / (len(whole) + 5))
-        return out / len(text)
-
-    for row, text in zip(rows[:3], texts, strict=False):
-        assert row.wanted_loss == pytest.approx(loss(text, texts[:2]), abs=1e-5)
-        assert row.background_loss == pytest.approx(loss(text, texts[2:3]), abs=1e-5)
-    assert rows[0].loss_difference < 0 < rows[2].loss_difference
-    assert [(r.n_scored, r.loss_difference) for r in rows[3:]] == [(0, None)] * 2
-    assert lm_score.score(docs.limit(0), lm_score.fit(docs.limit(0), wanted)).count() == 0
+    rows = lm_score.score(docs, docs.where("doc_id < 2")).orderBy("doc_id").collect()
+    split = [[*words, "END"] for words in split]
+    vocabulary = len({w for words in split for w in words})
+
+    def loss(own, wanted):
+        others = [k for k in range(5) if k != own]
+        every = [w for k in others for w in split[k]]
+        known = [split[k] for k in others if (k < 2) == wanted]
+        singles = [w for words in known for w in words]
+        pairs = [p for words in known for p in zip(["END", *words], words, strict=False)]
+        out = 0.0
+        for a, b in zip(["END", *split[own]], split[own], strict=False):
+            chance = (every.count(b) + 1) / (len(every) + vocabulary + 1)
+            chance = (singles.count(b) / len(singles) + chance) / 2
+            if a in singles:
+                chance = (pairs.count((a, b)) / singles.count(a) + chance) / 2
+            out -= math.log2(chance)
+        return out / len(split[own])
+
+    for k, row in enumerate(rows[:5]):
+        assert row.n_scored == len(split[k])
+        assert row.wanted_loss == pytest.approx(loss(k, True))
+        assert row.background_loss == pytest.approx(loss(k, False))
+    assert [(r.n_scored, r.loss_difference) for r in rows[5:]] == [(0, None)] * 2
+    assert lm_score.score(docs.limit(0), docs).count() == 0
+    nothing_wanted = lm_score.score(docs, docs.limit(0)).where("n_scored > 0")
+    assert nothing_wanted.where("wanted_loss is null").count() == 0
+
+
+def test_losses_tell_texts_with_many_characters_apart(spark):
+    # Made-up texts over 3,000 Chinese characters: wanted and other texts use different halves.
+    pick = np.random.RandomState(4)
+    texts = ["".join(chr(0x4E00 + 1500 * (n % 2) + c) for c in pick.randint(0, 1500, 300)) for n in range(200)]
+    docs = frame(spark, texts)
+    found = lm_score.score(docs, docs.where("doc_id % 2 = 0 and doc_id < 150"))
+    apart = found.where("doc_id >= 150").groupBy(F.col("doc_id") % 2).agg(F.min("loss_difference"), F.max("loss_difference")).orderBy(F.col("doc_id") % 2).collect()
+    assert apart[0][2] < apart[1][1] - 0.5
