@@ -17,6 +17,9 @@ from coverstats.llm import bpe, decontaminate, jaccard, jobs, language, secrets
 from coverstats.operators.workspace import Workspace
 from coverstats.session import read_table
 
+#: The probability that a document's language must exceed.
+LEAST_SCORE = 0.5
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The text, and all other columns as one, so that no name can clash with a new column."""
@@ -28,10 +31,16 @@ def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised."""
+    """Drop documents without letters, and those in which no language is recognised.
+
+    A language is recognised if it is more probable than all others together. With no labelled
+    text to learn languages from, all documents with letters stay.
+    """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(_packed(docs), model)
-    return _unpacked(found.where(F.col("lang_pred") != language.UNKNOWN), docs.columns)
+    return _unpacked(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > LEAST_SCORE)), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

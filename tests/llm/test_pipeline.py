@@ -31,6 +31,23 @@ def test_stages_take_effect_and_keep_clean_documents(spark, sf0001):
     assert state.where("not lossless").count() == 0
 
 
+def test_language_stage_drops_improbable_languages_only(spark, sf0001):
+    docs = spark.read.parquet(os.path.join(sf0001, "..", "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    # Made-up rows in languages that the labelled documents do not have.
+    foreign = [(-1, "今天天气很好我们去公园散步", None), (-2, "今日は天気がいいので公園を散歩します", None)]
+    state = docs.unionByName(spark.createDataFrame(foreign, docs.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, state, sf0001)
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() >= 0.998 * with_letters
+
+
+def test_language_stage_keeps_texts_without_any_label(spark, sf0001):
+    rows = [(1, "some words", None), (2, "123", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf0001).collect()] == [1]
+
+
 def test_empty_table_passes_all_stages(spark, sf0001):
     state = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
