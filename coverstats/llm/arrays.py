@@ -6,6 +6,7 @@ of this package work on that block with NumPy, so no Python object is made per w
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from coverstats.session import ship_package
 
 SLICE_BYTES = 3 << 20
+_LONG_WORD = 128
 _U = np.uint64
 
 
@@ -38,7 +40,7 @@ _lower = np.arange(256)
 _lower[65:91] += 32
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[48:58] = _IS_WORD[65:91] = _IS_WORD[97:123] = _IS_WORD[128:] = True
-_FOLDED_VALUES = BYTE_VALUES[_lower]
+_FOLDED = _lower.astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C55
 _powers: list[np.ndarray] = [np.ones(1, _U), np.ones(1, _U)]
@@ -55,13 +57,37 @@ def _powers_to(n: int) -> list[np.ndarray]:
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of ``values[start:end]`` for each range, equal for equal contents."""
+    """A 64-bit fingerprint of ``values[start:end]`` for each range, equal for equal contents.
+
+    The ranges may overlap. They should be short, or be compared again: some patterned sequences of
+    a thousand values and more share a fingerprint.
+    """
     up, down = _powers_to(len(values) + 1)
     sums = np.zeros(len(values) + 1, _U)
     np.cumsum(values * up[: len(values)], dtype=_U, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of the bytes ``data[start:end]`` of each word, whatever their pattern.
+
+    Eight bytes of every word are mixed in at a time; long words are digested one by one.
+    """
+    size = ends - starts
+    hashes = mix(size.astype(_U) + _U(1))
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    left = np.flatnonzero((size > 0) & (size <= _LONG_WORD))
+    for done in range(0, _LONG_WORD, 8):
+        if not len(left):
+            break
+        unused = np.maximum(0, 8 - (size[left] - done)) * 8
+        hashes[left] = mix(hashes[left] ^ (eights[starts[left] + done] << unused.astype(_U)))
+        left = left[size[left] > done + 8]
+    for i in np.flatnonzero(size > _LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes in one array, and where each row starts (one offset more than rows).
 
@@ -95,7 +121,7 @@ def words(column: pa.Array) -> Words:
     ends = ~inside[1:] & inside[:-1]
     ends[breaks] |= inside[breaks]
     first = np.flatnonzero(starts)
-    return Words(range_hashes(_FOLDED_VALUES[data], first, np.flatnonzero(ends)), np.searchsorted(first, offsets))
+    return Words(word_hashes(_FOLDED[data], first, np.flatnonzero(ends)), np.searchsorted(first, offsets))
 
 
 def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import pre_tokenizers
 
-from coverstats.llm.arrays import BYTE_VALUES, add_columns, group_sums, owners, range_hashes, utf8
+from coverstats.llm.arrays import add_columns, group_sums, owners, utf8, word_hashes
 
 _NONE = np.int32(2**31 - 1)
 LONG_WORD = 512
@@ -220,7 +220,7 @@ class Vocabulary:
             size = len(self.token_bytes[number])
             starts = starts[(starts <= at) | (starts >= at + size)]
         ends = np.append(starts[1:], len(data)) if len(starts) else starts
-        _, first, which = np.unique(range_hashes(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True)
+        _, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         length = (ends - starts)[first]
         bounds = np.concatenate([[0], np.cumsum(length)])
         flat = data[np.arange(bounds[-1]) + np.repeat(starts[first] - bounds[:-1], length)]

@@ -33,6 +33,14 @@ def test_ids_counts_and_texts_equal_the_library(path, library):
     assert vocabulary.decode(ids).to_pylist() == [t or "" for t in texts]
 
 
+def test_patterned_long_words_are_told_apart(path, library):
+    """Two made-up words of 1,024 letters whose letters are swapped: sums of powers cannot tell them apart."""
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    texts = [one, one.translate({97: 98, 98: 97}), one[:100], one[100:200]]
+    ids = bpe.Vocabulary(path).encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode(t).ids for t in texts]
+
+
 def test_partial_characters_decode_as_in_the_library(path, library):
     ids = library.encode("漢é").ids
     lists = [ids[:1], ids[1:], [], None]
