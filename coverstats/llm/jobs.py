@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverstats.llm import bpe, decontaminate, jaccard, language, lm_score, repeats, secrets, topk, toxicity
+from coverstats.llm import bpe, decontaminate, jaccard, language, lm_score, ranked, repeats, secrets, topk, toxicity
 from coverstats.session import read_table
 
 CONTEXT_TOKENS = 1024
@@ -108,3 +108,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     scored = toxicity.severity(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels"), "toxic"))
     return scored.select("doc_id", "severity", "grade", (F.col("grade") > 0).alias("toxic"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best."""
+    return ranked.search(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"), k)
