@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverstats.operators.kernels import distances_to, within_radii
@@ -32,15 +32,18 @@ BLOCK_ROWS = 1024
 # Blocks whose sums a task keeps before it passes them on.
 _OPEN_BLOCKS = 64
 _KERNEL_ROWS = 128
+# Rows of a block that share a box of their own.
+RUN_ROWS = 32
 # Boxes are judged with this relative margin, so that rounding never settles a pair at the edge.
 _MARGIN = 1e-9
-_SCHEMA = "g int, b bigint, w bigint, lo array<double>, hi array<double>, ids array<bigint>, weights array<bigint>, x array<double>"
+_SCHEMA = "g int, b bigint, w bigint, lo array<double>, hi array<double>, ids array<bigint>, weights array<bigint>, x array<double>, runs array<double>"
 
 
 @dataclass(frozen=True)
 class Blocks:
     """``table`` has one row per block: its group ``g``, number ``b``, total weight ``w``, box
-    (``lo``, ``hi``) and its points (``ids``, ``weights``, and coordinates ``x`` row by row)."""
+    (``lo``, ``hi``) and its points (``ids``, ``weights``, and coordinates ``x`` row by row).
+    ``runs`` has the box of each ``RUN_ROWS`` points: the lower corner, then the upper one."""
 
     table: DataFrame
     groups: int
@@ -49,30 +52,39 @@ class Blocks:
 
 @dataclass(frozen=True)
 class Cover:
-    """The points to weigh in balls of ``radius``: all, or those that the last center reaches first.
+    """The points to weigh in balls of ``radius``: those that the ``new`` last centers reach first.
 
-    A center covers the points within ``reach``.
+    A center covers the points within ``reach``. With ``rest``, the points that no center covers are
+    weighed instead.
     """
 
     radius: float
     reach: float = 0.0
     centers: tuple[tuple[float, ...], ...] = ()
+    new: int = 0
+    rest: bool = False
+
+    def owners(self, x: np.ndarray) -> np.ndarray:
+        """Which new center (from 0) is the first to cover each point; -1 for older ones, ``new`` for none."""
+        found = np.full(len(x), self.new)
+        old = len(self.centers) - self.new
+        for i, center in reversed(list(enumerate(self.centers))):
+            found[distances_to(x, center) <= self.reach] = max(-1, i - old)
+        return found
 
     def chosen(self, x: np.ndarray) -> np.ndarray:
-        found = np.ones(len(x), dtype=bool)
-        for center in self.centers[-1:]:
-            found &= distances_to(x, center) <= self.reach
-        for center in self.centers[:-1]:
-            found &= distances_to(x, center) > self.reach
-        return found
+        owners = self.owners(x)
+        return owners == self.new if self.rest else (owners >= 0) & (owners < self.new)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["g", "b", "w", "lo", "hi", "ids", "weights", "x"])
+    return pd.DataFrame(rows, columns=["g", "b", "w", "lo", "hi", "ids", "weights", "x", "runs"])
 
 
 def _block(g: int, b: int, ids: np.ndarray, weights: np.ndarray, x: np.ndarray) -> tuple:
-    return g, b, int(weights.sum()), x.min(axis=0), x.max(axis=0), ids, weights, x.ravel()
+    cuts = np.arange(0, len(x), RUN_ROWS)
+    runs = np.concatenate([np.minimum.reduceat(x, cuts), np.maximum.reduceat(x, cuts)], axis=1)
+    return g, b, int(weights.sum()), x.min(axis=0), x.max(axis=0), ids, weights, x.ravel(), runs.ravel()
 
 
 def pack(points: DataFrame, dim: int, ws: Workspace) -> Blocks:
@@ -119,7 +131,11 @@ def pack(points: DataFrame, dim: int, ws: Workspace) -> Blocks:
 
 
 def chosen_boxes(blocks: Blocks, covers: dict[int, Cover]) -> DataFrame:
-    """``cover, g, t, w, lo, hi``: weight and box of the points that each cover chooses in each block."""
+    """``cover, rest, g, t, w, lo, hi``: weight and box of the points that each cover chooses in each block.
+
+    There is a row for the newly covered points and one for the ``rest``, which no center covers.
+    ``shares`` splits the weight by the new center that covers it.
+    """
     dim = blocks.dim
 
     def run(frames):
@@ -128,13 +144,15 @@ def chosen_boxes(blocks: Blocks, covers: dict[int, Cover]) -> DataFrame:
             for r in pdf.itertuples():
                 x = r.x.reshape(-1, dim)
                 for number, cover in covers.items():
-                    own = cover.chosen(x)
-                    if own.any():
-                        rows.append((number, r.g, r.b, int(r.weights[own].sum()), x[own].min(axis=0), x[own].max(axis=0)))
-            yield pd.DataFrame(rows, columns=["cover", "g", "t", "w", "lo", "hi"])
+                    owners = cover.owners(x)
+                    shares = [int(r.weights[owners == i].sum()) for i in range(cover.new + 1)]
+                    for rest, own, parts in ((False, (owners >= 0) & (owners < cover.new), shares[:-1]), (True, owners == cover.new, shares[-1:])):
+                        if own.any():
+                            rows.append((number, rest, r.g, r.b, sum(parts), parts, x[own].min(axis=0), x[own].max(axis=0)))
+            yield pd.DataFrame(rows, columns=["cover", "rest", "g", "t", "w", "shares", "lo", "hi"])
 
     ship_package(blocks.table.sparkSession)
-    schema = "cover int, g int, t bigint, w bigint, lo array<double>, hi array<double>"
+    schema = "cover int, rest boolean, g int, t bigint, w bigint, shares array<bigint>, lo array<double>, hi array<double>"
     return blocks.table.select("g", "b", "weights", "x").mapInPandas(run, schema)
 
 
@@ -183,18 +201,20 @@ def _weights_within(q: np.ndarray, x: np.ndarray, radii: list[float], weights: n
 
 
 def weigh(blocks: Blocks, boxes: DataFrame, covers: dict[int, Cover]) -> DataFrame:
-    """``cover, id, ball_weight``: the chosen weight in the ball of every point, for each cover.
+    """``cover, q, run, id, ball_weight``: the chosen weight in the ball of every point, for each cover.
 
-    Points with nothing chosen near them may be missing.
+    ``q`` is the point's block and ``run`` its run there. Points with nothing chosen near them may be missing.
     """
     dim = blocks.dim
 
     def flush(sums: dict[int, tuple[np.ndarray, dict[int, np.ndarray]]]) -> pd.DataFrame:
-        found = [(number, ids, part) for ids, parts in sums.values() for number, part in parts.items()]
+        found = [(number, ids, part, q) for q, (ids, parts) in sums.items() for number, part in parts.items()]
         sums.clear()
         return pd.DataFrame(
             {
                 "cover": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int32),
+                "q": np.repeat([f[3] for f in found], [len(f[1]) for f in found]).astype(np.int64),
+                "run": np.concatenate([np.zeros(0, np.int32), *(np.arange(len(f[1]), dtype=np.int32) // RUN_ROWS for f in found)]),
                 "id": np.concatenate([np.zeros(0, np.int64), *(f[1] for f in found)]),
                 "part": np.concatenate([np.zeros(0, np.int64), *(f[2] for f in found)]),
             }
@@ -221,7 +241,8 @@ def weigh(blocks: Blocks, boxes: DataFrame, covers: dict[int, Cover]) -> DataFra
 
     spark = blocks.table.sparkSession
     ship_package(spark)
-    found = links(blocks, boxes, {number: c.radius for number, c in covers.items()})
+    chosen = F.struct("cover", "rest").isin([F.struct(F.lit(n), F.lit(c.rest)) for n, c in covers.items()])
+    found = links(blocks, boxes.where(chosen), {number: c.radius for number, c in covers.items()})
     # Links are tiny rows with much work behind each, so they are spread by number, not by size.
     # A pair of blocks is compared once for all covers.
     spread = found.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "q", "t")
@@ -230,8 +251,58 @@ def weigh(blocks: Blocks, boxes: DataFrame, covers: dict[int, Cover]) -> DataFra
     pairs = spread.join(blocks.table.select(F.col("b").alias("q"), "ids", F.col("x").alias("q_x")), "q").join(
         blocks.table.select(F.col("b").alias("t"), "weights", "x"), "t", "left"
     )
-    parts = pairs.select("q", "numbers", "ws", "ids", "q_x", "weights", "x").mapInPandas(run, "cover int, id bigint, part bigint")
-    return parts.groupBy("cover", "id").agg(F.sum("part").alias("ball_weight"))
+    parts = pairs.select("q", "numbers", "ws", "ids", "q_x", "weights", "x").mapInPandas(run, "cover int, q bigint, run int, id bigint, part bigint")
+    return parts.groupBy("cover", "q", "run", "id").agg(F.sum("part").alias("ball_weight"))
+
+
+@dataclass
+class Heaviest:
+    """The heaviest balls of some runs of points, heaviest first, with their places and the runs' boxes.
+
+    Where not ``sure``, some balls of the run have lost weight since, and none of them comes before the one
+    given. Runs not listed have no ball that comes before the last one if the list is not ``whole``.
+    """
+
+    weights: np.ndarray
+    ids: np.ndarray
+    at: np.ndarray
+    lo: np.ndarray
+    hi: np.ndarray
+    whole: bool
+
+    def __post_init__(self):
+        self.sure = np.ones(len(self.ids), dtype=bool)
+        self.last = (0, 0) if self.whole else (int(self.weights[-1]), -int(self.ids[-1]))
+
+    def next(self) -> int | None:
+        """The place in the list of the ball that is heaviest now, if that is certain."""
+        top = np.flatnonzero(self.weights == self.weights.max())
+        best = int(top[np.argmin(self.ids[top])])
+        certain = self.sure[best] and self.weights[best] > 0 and (int(self.weights[best]), -int(self.ids[best])) >= self.last
+        return best if certain else None
+
+    def cover(self, center: np.ndarray, cover: Cover) -> None:
+        """Take account of a new center: it leaves balls alone that do not meet its reach, and empties those within it."""
+        far = np.sqrt((np.maximum(center - self.lo, self.hi - center) ** 2).sum(axis=1))
+        emptied = far + cover.radius <= cover.reach * (1.0 - _MARGIN)
+        self.sure &= distances_to(self.at, center) > (cover.radius + cover.reach) * (1.0 + _MARGIN)
+        self.weights = np.where(emptied, 0, self.weights)
+
+
+def heaviest(blocks: Blocks, balls: DataFrame, most: int) -> dict[int, Heaviest]:
+    """For each cover, the ``most`` runs of points with the heaviest balls."""
+    order = F.struct("ball_weight", (-F.col("id")).alias("low"))
+    best = balls.groupBy("cover", "q", "run").agg(F.max(order).alias("best"))
+    best = best.withColumn("n", F.row_number().over(Window.partitionBy("cover").orderBy(F.desc("best")))).where(F.col("n") <= most)
+    at = F.slice("x", (F.array_position("ids", -F.col("best.low")).cast("int") - 1) * blocks.dim + 1, blocks.dim)
+    box = F.slice("runs", F.col("run") * (2 * blocks.dim) + 1, 2 * blocks.dim)
+    # At most ``most`` rows a cover.
+    rows = blocks.table.join(F.broadcast(best), F.col("b") == F.col("q")).select("cover", "n", "best.*", F.concat(at, box).alias("places")).toPandas()
+    found = {}
+    for cover, own in rows.sort_values("n").groupby("cover"):
+        at, lo, hi = np.split(np.stack(own["places"].to_list()), 3, axis=1)
+        found[int(cover)] = Heaviest(own["ball_weight"].to_numpy(), -own["low"].to_numpy(), at, lo, hi, len(own) < most)
+    return found
 
 
 def ball_weights(points: DataFrame, radius: float, dim: int) -> DataFrame:
@@ -244,5 +315,5 @@ def ball_weights(points: DataFrame, radius: float, dim: int) -> DataFrame:
         raise ValueError("radius must be >= 0")
     out = Workspace(points.sparkSession, "ball-weights")
     with Workspace(points.sparkSession, "ball-blocks") as ws:
-        blocks, covers = pack(points, dim, ws), {0: Cover(radius)}
+        blocks, covers = pack(points, dim, ws), {0: Cover(radius, rest=True)}
         return out.save(weigh(blocks, chosen_boxes(blocks, covers), covers).select("id", "ball_weight"))
