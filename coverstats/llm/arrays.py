@@ -147,7 +147,7 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
         start = end
 
 
-def map_slices(docs: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str, text: str = "text") -> DataFrame:
+def map_slices(docs: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | T.StructType, text: str = "text") -> DataFrame:
     """Run ``kernel`` over the table in pieces of bounded text size."""
     ship_package(docs.sparkSession)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverstats.llm.arrays import group_sums, map_slices, mix, owners, words
+from coverstats.operators.workspace import Workspace
 
 WINDOW = 10
 #: Characters of benchmark text that one pass over the documents looks for.
@@ -144,13 +145,14 @@ def find_benchmark(
     after the other; ``n_hit``, the words in them; and ``items``, the ids of the items found, in
     order. A benchmark of more than ``block_chars`` characters is searched in several passes.
     """
-    new = "n_words long, hit_spans array<int>, items array<string>"
     added = ["n_words", "hit_spans", "items", "n_hit"]
     kept = [c for c in docs.columns if c.lower() not in added]
     out = docs.select(kept)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
     out = out.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hit_spans"), F.array().cast("array<string>").alias("items"))
-    for part in _blocks(benchmark, item, item_text, block_chars):
+    schema, work = out.schema, Workspace(docs.sparkSession, "benchmark-passes")
+    for n, part in enumerate(_blocks(benchmark, item, item_text, block_chars)):
+        # One pass ends before the next one starts, so that no task holds two parts of the benchmark.
+        out = work.save(out) if n else out
         passages = docs.sparkSession.sparkContext.broadcast(Benchmark(part))
 
         def kernel(piece: pa.RecordBatch, passages=passages) -> Iterator[pa.RecordBatch]:
@@ -159,6 +161,6 @@ def find_benchmark(
             made = [pa.array(n, pa.int64()), pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays([piece.column(c) for c in kept] + made, [*kept, "n_words", "hit_spans", "items"])
 
-        out = map_slices(out, kernel, f"{fields}, {new}", text)
+        out = map_slices(out, kernel, schema, text)
     ends = F.aggregate("hit_spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).alias("sign")), lambda s, x: F.struct((s["n"] + s["sign"] * x).alias("n"), (-s["sign"]).alias("sign")))
     return out.withColumn("n_hit", ends["n"])

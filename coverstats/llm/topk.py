@@ -8,7 +8,8 @@ Each task keeps the k best of its rows for every query; one small shuffle merges
 Components are turned into whole numbers (``floor(scale * x)``), so scores are exact and ties
 are settled by the smaller id. Vectors that are null or hold null or non-finite components
 take no part. Vectors of another length than the query's are not compared with it. Rows with a
-null id take no part. An empty table or query set gives no rows.
+null id take no part. Of several query rows with one id, the smallest vector counts; repeated
+candidates are found one by one. An empty table or query set gives no rows.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_col
     ship_package(spark)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = vectors.where(F.col(id_column).isNotNull() & F.col(vector).isNotNull() & finite)
-    queries = rows.where(is_query).select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
+    queries = rows.where(is_query).groupBy(F.col(id_column).cast("long").alias("id")).agg(F.min(vector).alias("vector"))
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
     parts = max(1, math.ceil(queries.count() / QUERY_BATCH))
     found = None

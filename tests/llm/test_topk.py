@@ -30,3 +30,9 @@ def test_few_rows_and_no_rows(spark):
     found = topk.top_k(table, F.col("vec_id") == 0, 5, scale=1)
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 2), (0, 2, 2, 2)]
     assert topk.top_k(table.limit(0), F.col("vec_id") == 0, 5).count() == 0
+
+
+def test_repeated_queries_are_answered_once(spark):
+    table = spark.createDataFrame([(0, [1.0], ""), (0, [1.0], ""), (1, [2.0], ""), (2, [3.0], "")], SCHEMA)
+    found = topk.top_k(table, F.col("vec_id") == 0, 5, scale=1)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 2, 3), (0, 2, 1, 2)]
