@@ -48,6 +48,17 @@ def test_language_stage_keeps_texts_without_any_label(spark, sf0001):
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf0001).collect()] == [1]
 
 
+def test_repeated_ids_null_ids_and_odd_names_lose_no_clean_document(spark, sf0001):
+    """Made-up documents: three copies of one text, and clean ones that share an id with a copy or have none."""
+    clean = ["Zorbel quint ampers lodrick fenwose tralibund okmer", "Mivvle snorpet handrix quellow bistrane dorfick uplem", "Cranvil ostrey pemmock twilb fardoon yesquip lemmark"]
+    rows = [(1, clean[0]), (2, clean[0]), (None, clean[0]), (2, clean[1]), (None, clean[2])]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, `crawl date` string")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_passages, corpus_pipeline.hide_secrets):
+        docs = stage(spark, docs, sf0001)
+        assert docs.columns == ["doc_id", "text", "crawl date"]
+        assert sorted(r.text for r in docs.collect()) == sorted(clean)
+
+
 def test_empty_table_passes_all_stages(spark, sf0001):
     state = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
