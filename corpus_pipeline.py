@@ -4,7 +4,8 @@ Each stage takes the documents that the stage before kept, and is written as Par
 again before the next one. Run it with ``run(spark, tables_dir)``, where ``tables_dir`` holds the
 tables ``documents`` and ``benchmark``.
 
-All stages keep every column of the documents, whatever its name. Null and empty texts have no
+All stages but the last keep every column of the documents, whatever its name; the last one returns
+the ids and texts with their tokens. Null and empty texts have no
 language and leave in the first stage; an empty table passes through all stages.
 """
 
@@ -44,9 +45,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = jaccard.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, keep the document that comes first in the table.
+
+    Rows get keys of their own, so that neither missing nor repeated ids matter.
+    """
+    keyed = Workspace(spark, "keyed").save(_packed(docs).withColumn("key", F.monotonically_increasing_id()))
+    copies = jaccard.near_duplicates(keyed, "key").where("doc_id != class_id").select(F.col("doc_id").alias("key"))
+    return _unpacked(keyed.join(copies, "key", "left_anti"), docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

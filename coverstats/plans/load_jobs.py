@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverstats.plans import incremental, loading, reports
 from coverstats.session import new_work_path, read_table
+from coverstats.sources.files import read_lines
 
 
 def invoice_file_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -33,6 +34,16 @@ def point_file_load(spark: SparkSession, tables_dir: str, dim: int = 2, target:
     return loading.numbered_points(store)
 
 
+def text_file_load(spark: SparkSession, files: str, target: str | None = None) -> DataFrame:
+    """``line_id, text``: all lines of a folder of text files, numbered from 0 in file order.
+
+    Lines end at a line feed, a carriage return or both. The table is written under ``target``.
+    """
+    target = target or new_work_path(spark, "text-load")
+    read_lines(spark, files, numbered=True).withColumnRenamed("id", "line_id").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def product_popularity_report(
     spark: SparkSession, tables_dir: str, partitions: int = 8, country: str = "all", target: str | None = None
 ) -> DataFrame:

@@ -2,17 +2,16 @@
 
 Lines are read with Spark's text source, so blank lines are rows (a CSV reader would drop
 them). Where order matters, each line gets a dense 0-based id in file order: files by path,
-then splits by their start offset, then rows within a split; the ids come from the
-distributed ranking helper, so no single task sees all lines.
+then splits by their start offset, then rows within a split. A first pass counts the lines of each
+split, and a second one numbers them, so lines are neither sorted nor moved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverstats.functions.ids import customer_key
-from coverstats.operators.ranking import rank_by
 from coverstats.sources.points import parse_point_line, with_coordinates
 
 TRANSACTION_FIELDS = (
@@ -38,8 +37,12 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    ranked = rank_by(keyed, [F.col("_path"), F.col("_start"), F.col("_pos")], name="_rank", start=0, kind="bigint")
-    return ranked.select(F.col("_rank").cast("bigint").alias("id"), "text")
+    splits = keyed.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # One row for each split of a file, so the lines stay where they are read.
+    found = keyed.join(F.broadcast(splits), ["_path", "_start"])
+    return found.select((F.col("_before") + F.col("_pos") - F.col("_first")).alias("id"), "text")
 
 
 def parse_transactions(lines: DataFrame, text_col: str = "text", strict: bool = False) -> DataFrame:

@@ -4,10 +4,12 @@ The files are small and made up for the tests.
 """
 
 import os
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
+from coverstats.plans import load_jobs
 from coverstats.sources import files
 
 
@@ -51,3 +53,19 @@ def test_read_points(spark, workdir):
     got = {r["id"]: r["vec"] for r in points.collect()}
     assert got == {1: [1.0, 2.0], 2: [3.5, 4.0], 4: [5.0, 6.0]}
     assert sorted(r["id"] for r in rejects.collect()) == [0, 3, 5]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "64"])
+def test_lines_of_several_files_are_numbered_in_order(spark, workdir, split_bytes):
+    """Made-up files with blank lines, all three line ends, and no end after the last line."""
+    texts = ["a\n\n b \t\r\nc\rd\r\r\n" + "long line " * 30 + "\n\n", "", "x\u2028y\x85z", "\n" * 100]
+    for n, text in enumerate(texts):
+        with open(os.path.join(workdir, f"part-{n}.txt"), "w", newline="") as f:
+            f.write(text)
+    expected = [line for t in texts for line in re.split("\r\n|\r|\n", t if t.endswith(("\r", "\n")) or not t else t + "\n")[:-1]]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = load_jobs.text_file_load(spark, workdir, os.path.join(workdir, "_table")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(tuple(r) for r in rows) == list(enumerate(expected))
