@@ -17,6 +17,7 @@ block is first compared with the groups and then with the blocks of the near one
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,10 +88,10 @@ def _block(g: int, b: int, ids: np.ndarray, weights: np.ndarray, x: np.ndarray)
     return g, b, int(weights.sum()), x.min(axis=0), x.max(axis=0), ids, weights, x.ravel(), runs.ravel()
 
 
-def pack(points: DataFrame, dim: int, ws: Workspace) -> Blocks:
+def pack(points: DataFrame, dim: int, ws: Workspace, by: Sequence[str] = ()) -> Blocks:
     """Sort ``id, weight, x0 ..`` along a Z-order curve, cut it into blocks and write them.
 
-    Coordinates are scaled by quantiles, so that far outliers do not squeeze all other points
+    With ``by``, each block holds points of one value of these columns, which the table keeps. Coordinates are scaled by quantiles, so that far outliers do not squeeze all other points
     into one cell. Equal positions are spread over blocks by their ids.
     """
     xs = [f"x{i}" for i in range(dim)]
@@ -113,19 +114,23 @@ def pack(points: DataFrame, dim: int, ws: Workspace) -> Blocks:
     def cut(frames):
         made = 0
         for pdf in frames:
-            rows = []
-            for part in np.array_split(np.arange(len(pdf)), -(-len(pdf) // BLOCK_ROWS)) if len(pdf) else []:
-                p = pdf.iloc[part]
-                g = int(p["g"].iloc[0])
-                rows.append(_block(g, (g << 32) + made, p["id"].to_numpy(), p["weight"].to_numpy(), p[xs].to_numpy(dtype=np.float64)))
-                made += 1
-            yield _frame(rows)
+            rows, owners = [], []
+            for owner, own in pdf.groupby(by, sort=False, dropna=False) if by else [((), pdf)]:
+                for part in np.array_split(np.arange(len(own)), -(-len(own) // BLOCK_ROWS)) if len(own) else []:
+                    p = own.iloc[part]
+                    g = int(p["g"].iloc[0])
+                    rows.append(_block(g, (g << 32) + made, p["id"].to_numpy(), p["weight"].to_numpy(), p[xs].to_numpy(dtype=np.float64)))
+                    owners.append(owner)
+                    made += 1
+            yield pd.concat([_frame(rows), pd.DataFrame(owners, columns=by)], axis=1)
 
     ship_package(points.sparkSession)
+    by = list(by)
+    kinds = "".join(f", {f.name} {f.dataType.simpleString()}" for f in points.select(by).schema)
     columns = ", ".join(["id bigint", "weight bigint"] + [f"{c} double" for c in xs])
-    keyed = points.select("id", "weight", *xs).mapInPandas(with_key, f"{columns}, key bigint")
-    ordered = keyed.repartitionByRange(groups, "key", "id").sortWithinPartitions("key", "id")
-    table = ordered.select(F.spark_partition_id().alias("g"), "id", "weight", *xs).mapInPandas(cut, _SCHEMA)
+    keyed = points.select("id", "weight", *xs, *by).mapInPandas(with_key, f"{columns}{kinds}, key bigint")
+    ordered = keyed.repartitionByRange(groups, *by, "key", "id").sortWithinPartitions(*by, "key", "id")
+    table = ordered.select(F.spark_partition_id().alias("g"), "id", "weight", *xs, *by).mapInPandas(cut, _SCHEMA + kinds)
     table = ws.save(table)
     return Blocks(table, groups, dim)
 

@@ -118,17 +118,9 @@ def coreset_kcenter_report(points: DataFrame, dim: int, k: int, z: int, partitio
     try:
         t0 = time.perf_counter()
         n = pts.count()
-        cores = cs.coreset(pts, dim, k, z, partitions).persist()
-        n_core = cores.count()
+        cores = cs.coreset(pts, dim, k, z, partitions)
         t1 = time.perf_counter()
-        if n_core <= cs.MAX_LOCAL_SOLVER_ROWS:
-            rows = cs.solve_coresets(cores, dim, k, z, alpha).orderBy("rank").collect()
-            xs = [f"x{i}" for i in range(dim)]
-            centers = [(r["rank"], r["point_id"], tuple(float(r[c]) for c in xs)) for r in rows]
-            diag = (float(rows[0]["initial_guess"]), float(rows[0]["final_guess"]), int(rows[0]["n_guesses"])) if rows else (0.0, 0.0, 1)
-        else:
-            centers, diag = cs.coreset_kcenter(pts, dim, k, z, partitions, alpha)
-        cores.unpersist()
+        centers, diag = cs.solved_centers(cores, dim, k, z, alpha)
         t2 = time.perf_counter()
         cs_list = [geo.Center(r, i, c) for r, i, c in centers]
         obj = geo.objective_value(pts, cs_list, dim, z) if cs_list else 0.0
@@ -159,41 +151,23 @@ def parameter_sweep(points: DataFrame, dim: int, ks, zs, partitions: int, alpha:
     pts = points.persist()
     try:
         n = pts.count()
-        cores = cs.coreset(pts, dim, combos[0][0], combos[0][1], partitions, sizes=ms).persist()
-        grid = spark.createDataFrame([(k, z, k + z + 1) for k, z in combos], "k int, z bigint, m int")
-        # The grid is a handful of rows.
-        per_combo = cores.join(F.broadcast(grid), "m")
-        sizes = {(r["k"], r["z"]): r["count"] for r in per_combo.groupBy("k", "z").count().collect()}
-        small = [c for c in combos if sizes.get(c, 0) <= cs.MAX_LOCAL_SOLVER_ROWS]
+        cores = cs.coreset(pts, dim, combos[0][0], combos[0][1], partitions, sizes=ms)
         xs = [f"x{i}" for i in range(dim)]
-        results: dict[tuple[int, int], tuple[list, tuple]] = {}
-        if small:
-            keep = per_combo.where(F.struct("k", "z").isin([F.struct(F.lit(k), F.lit(z).cast("bigint")) for k, z in small]))
-            solved = cs.solve_coresets(keep, dim, "k", "z", alpha, group_cols=[("k", "int"), ("z", "bigint")]).collect()
-            for r in solved:
-                key = (int(r["k"]), int(r["z"]))
-                cl, diag = results.setdefault(key, ([], (float(r["initial_guess"]), float(r["final_guess"]), int(r["n_guesses"]))))
-                cl.append(geo.Center(int(r["rank"]), int(r["point_id"]), tuple(float(r[c]) for c in xs)))
+        solved = None
         for k, z in combos:
-            if (k, z) in results or sizes.get((k, z), 0) <= cs.MAX_LOCAL_SOLVER_ROWS:
-                continue
-            m = k + z + 1
-            ordered = per_combo.where((F.col("k") == k) & (F.col("z") == z)).select(
-                (F.col("bucket").cast("bigint") * m + F.col("rank")).alias("id"), "point_id", "weight", *xs
-            )
-            res = kc.kcenter_search(ordered, dim, k, z, alpha)
-            lookup = {r["id"]: r["point_id"] for r in ordered.where(F.col("id").isin([p.id for p in res.centers])).collect()}
-            results[(k, z)] = (
-                [geo.Center(p.rank, lookup[p.id], p.coords) for p in res.centers],
-                (res.initial_guess, res.final_guess, res.n_guesses),
-            )
+            own = cores.where(F.col("m") == k + z + 1).drop("m") if len(ms) > 1 else cores
+            part = cs.reduced(own, dim, k, z).withColumns({"k": F.lit(k), "z": F.lit(z).cast("bigint")})
+            solved = part if solved is None else solved.unionByName(part)
+        results: dict[tuple[int, int], tuple[list, tuple]] = {}
+        for r in cs.solve_coresets(solved, dim, "k", "z", alpha, group_cols=[("k", "int"), ("z", "bigint")]).collect():
+            centers, _ = results.setdefault((r["k"], r["z"]), ([], (r["initial_guess"], r["final_guess"], r["n_guesses"])))
+            centers.append(geo.Center(r["rank"], r["point_id"], tuple(float(r[c]) for c in xs)))
         rows = []
         for k, z in combos:
             centers, diag = results.get((k, z), ([], (0.0, 0.0, 1)))
             centers = sorted(centers, key=lambda c: c.rank)
             obj = geo.objective_value(pts, centers, dim, z) if centers else 0.0
             rows.append((k, z, n, diag[0], diag[1], diag[2], obj))
-        cores.unpersist()
     finally:
         pts.unpersist()
     return spark.createDataFrame(

@@ -1,8 +1,4 @@
-"""k-center operators: hand-worked cases, recorded results and brute-force agreement.
-
-The distributed search is forced by lowering the local-size bound, so both the single-task
-kernel and the distributed rounds are checked on the same inputs.
-"""
+"""k-center operators: hand-worked cases, recorded results and brute-force agreement."""
 
 import itertools
 import math
@@ -15,8 +11,9 @@ from coverstats.operators import blocks
 from coverstats.operators import coreset as cs
 from coverstats.operators import geometry as geo
 from coverstats.operators import kcenter as kc
-from coverstats.operators import kernels
+from coverstats.operators import kernels, traversal
 from coverstats.operators.rangejoin import pairs_within
+from tests import plain
 
 # Fifteen planar points: groups of four near (1,1), (4,1) and (1,4), and strays at
 # (2,2), (2.2,2) and (4,4). Line order is the id.
@@ -77,9 +74,9 @@ def test_recorded_small_set(spark, z, final, guesses, objective):
 
 
 def test_traversal_tie_and_short_bucket():
-    t = kernels.farthest_first(np.array([[0.0], [-3.0], [3.0], [1.0]]), 3)
+    t = plain.farthest_first(np.array([[0.0], [-3.0], [3.0], [1.0]]), 3)
     assert t.picks == [0, 1, 2]
-    short = kernels.farthest_first(np.array([[0.0], [5.0]]), 4)
+    short = plain.farthest_first(np.array([[0.0], [5.0]]), 4)
     assert short.picks == [0, 1]
 
 
@@ -88,7 +85,7 @@ def test_distributed_traversal_matches_kernel(spark):
     pts = rng.normal(size=(300, 2)).round(2)
     df = points_df(spark, [tuple(p) for p in pts])
     got = cs.farthest_first(df, 2, 12).orderBy("rank").collect()
-    want = kernels.farthest_first(pts, 12)
+    want = plain.farthest_first(pts, 12)
     assert [r["point_id"] for r in got] == want.picks
     assert [r["distance"] for r in got] == want.distances
 
@@ -180,26 +177,33 @@ def test_coreset_weights_sum_to_n(spark):
         assert ranks == list(range(len(ranks)))
 
 
-def test_coreset_rounds_match_kernel(spark, monkeypatch):
-    rng = np.random.default_rng(13)
-    coords = [tuple(p) for p in rng.normal(size=(200, 2)).round(3)]
-    df = points_df(spark, coords)
-    want = sorted((r["bucket"], r["rank"], r["point_id"], r["weight"]) for r in cs.coreset(df, 2, 2, 3, 3).collect())
-    monkeypatch.setattr(cs, "MAX_GROUP_ROWS", 0)
-    got = sorted((r["bucket"], r["rank"], r["point_id"], r["weight"]) for r in cs.coreset(df, 2, 2, 3, 3).collect())
-    assert got == want
-
-
-def test_grouped_multi_size_rounds_match_kernel(spark, monkeypatch):
+@pytest.mark.parametrize("listed", [2048, 3])
+def test_coresets_equal_plain_traversals(spark, monkeypatch, listed):
+    """Groups, several sizes, weights and repeated positions; short lists need several passes."""
+    monkeypatch.setattr(traversal, "LISTED", listed)
     rng = np.random.default_rng(17)
-    coords = [tuple(p) for p in rng.normal(size=(240, 2)).round(2)]
-    weights = [int(v) for v in rng.integers(1, 4, size=240)]
-    df = points_df(spark, coords, weights).withColumn("g", (F.col("id") % 3).cast("int"))
-
-    def run():
-        core = cs.coreset(df, 2, 2, 3, 2, group_cols=[("g", "int")], sizes=[3, 6], weighted=True)
-        return sorted((r["g"], r["m"], r["bucket"], r["rank"], r["point_id"], r["weight"]) for r in core.collect())
-
-    want = run()
-    monkeypatch.setattr(cs, "MAX_GROUP_ROWS", 0)
-    assert run() == want
+    coords = rng.normal(size=(240, 2)).round(1)
+    weights = rng.integers(1, 4, size=240)
+    df = points_df(spark, [tuple(p) for p in coords], [int(w) for w in weights]).withColumn("g", (F.col("id") % 3).cast("int"))
+    core = cs.coreset(df.repartition(5), 2, 2, 3, 2, group_cols=[("g", "int")], sizes=[3, 9], weighted=True)
+    got = sorted((r["g"], r["m"], r["bucket"], r["rank"], r["point_id"], r["weight"]) for r in core.collect())
+    want = []
+    for g in range(3):
+        for b in range(2):
+            own = np.array([i for i in range(240) if i % 3 == g and i % 2 == b])
+            found = plain.farthest_first(coords[own], 9, (3, 9), weights[own])
+            want += [(g, m, b, rank, int(own[found.picks[rank]]), int(found.weights_by_m[m][rank])) for m in (3, 9) for rank in range(m)]
+    assert got == sorted(want)
+
+
+def test_many_buckets_are_reduced_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(cs, "SOLVED_ROWS", 30)
+    rng = np.random.default_rng(3)
+    coords = [tuple(p) for p in rng.normal(size=(600, 2)).round(3)]
+    cores = cs.coreset(points_df(spark, coords), 2, 3, 4, 40)
+    small = cs.reduced(cores, 2, 3, 4).collect()
+    assert cores.count() == 320 and len(small) <= 30
+    assert sum(r["weight"] for r in small) == 600
+    assert {r["point_id"] for r in small} <= {r["point_id"] for r in cores.collect()}
+    centers, _ = cs.coreset_kcenter(points_df(spark, coords), 2, 3, 4, 40)
+    assert 1 <= len(centers) <= 3

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from coverstats.operators import kernels, retail, words
+from tests import plain
 
 small_points = st.lists(
     st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1, max_size=40
@@ -34,7 +35,7 @@ def test_search_properties(x, k, z, alpha):
 @settings(max_examples=60, deadline=None)
 @given(small_points, st.integers(1, 12))
 def test_traversal_weights_sum_to_n(x, m):
-    t = kernels.farthest_first(x, m, (m,))
+    t = plain.farthest_first(x, m, (m,))
     weights = t.weights_by_m[m]
     assert weights.sum() == len(x)
     assert len(t.picks) <= m and len(set(t.picks)) == len(t.picks)

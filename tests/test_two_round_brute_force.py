@@ -141,10 +141,7 @@ def test_collapsed_positions_search(spark):
     assert [p.id for p in res.centers] == py_search(weighted, 3, 5, 0.0)[0]
 
 
-@pytest.mark.parametrize("fused", [True, False])
-def test_two_round_per_group(spark, monkeypatch, fused):
-    if not fused:
-        monkeypatch.setattr(cs, "MAX_GROUP_ROWS", 0)
+def test_two_round_per_group(spark):
     groups = {g: make_points(20 + g, 70) for g in range(3)}
     rows = [(g, i, w, *c) for g, pts in groups.items() for i, c, w in pts]
     df = spark.createDataFrame(rows, "g int, id bigint, weight bigint, x0 double, x1 double")
