@@ -1,10 +1,10 @@
-"""Remove long byte strings that occurred before, as a suffix array would find them.
+"""Remove long byte strings that occurred before, with the results of a suffix array.
 
 A byte goes if it lies in a string of ``length`` bytes that also starts earlier: in a document
 with a smaller id, or further ahead in the same one. Overlapping occurrences count, strings
 never reach across documents, and all are judged on the texts as they were.
 
-This is prefix doubling on a sample of positions. The first rank of a position is a fingerprint
+Fingerprints take the place of a suffix array's ranks. The first rank of a position is a fingerprint
 of its next 32 bytes. In every string of ``length`` bytes, the position with the smallest rank
 is its anchor; equal strings have equal anchors, so only anchors need sorting, about one in 35
 positions. Spark sorts them by rank and by the rank of all strings that share the anchor:
