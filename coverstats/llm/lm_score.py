@@ -13,10 +13,13 @@ words that only it has would else tell which model it belongs to, not what it re
 Null texts and texts without a word have no losses. Rows without an id belong to the background.
 With no wanted text at all, the wanted model equals that of all texts.
 
-Counts grow with the corpus, so they stay in a table. Documents are dealt into blocks; a block
-counts each word and pair once and gets back the totals of those that other blocks have too. No
-word is counted more often than there are blocks, however frequent it is. Counts are added up in
-ranges of fingerprints, whose number grows with the corpus, and travel as arrays.
+Repeated rows are documents of their own. Columns named like a result, in any case, are replaced.
+
+Counts grow with the corpus, so they stay in a table. Documents are dealt into blocks, each one
+compressed row; a block counts each word and pair once and gets back the totals of those that other
+blocks have too, in the order of its own. No word is counted more often than there are blocks,
+however frequent it is. Counts are added up in ranges of fingerprints, whose number grows with the
+corpus, and travel as differences of sorted fingerprints.
 """
 
 from __future__ import annotations
@@ -28,9 +31,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverstats.llm.arrays import characters, group_sums, map_slices, mix, owners, range_hashes
 from coverstats.operators.workspace import Workspace
@@ -41,9 +46,9 @@ _END = np.int64(2)
 #: Bytes of text for each range of fingerprints.
 _RANGE_BYTES = 8 << 20
 _LOSSES = T.StructType([T.StructField("n_scored", T.LongType()), *(T.StructField(c, T.DoubleType()) for c in ("wanted_loss", "background_loss", "loss_difference"))])
-_COUNTS = "range long, block long, gram array<long>, wanted array<long>, background array<long>"
+_COUNTS = "range long, block long, n long, counts binary"
 _SUMS = ("n_words", "wanted_words", "background_words")
-_TOTALS = "block long, gram array<long>, all_wanted array<long>, all_background array<long>, " + ", ".join(f"{c} long" for c in _SUMS)
+_TOTALS = "range long, block long, n long, totals binary, " + ", ".join(f"{c} long" for c in _SUMS)
 
 
 @cache
@@ -74,71 +79,79 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, pairs, bounds + np.concatenate([[0], np.cumsum(full)])
 
 
-def _count_block(piece: pa.RecordBatch, bits: int) -> Iterator[pa.RecordBatch]:
-    """How often the wanted and the other texts of each block have each word and pair, by range."""
-    block = piece.column("block").to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        part = piece.slice(start, end - start)
-        words, pairs, offsets = _grams(part.column("text"))
-        wanted = np.tile(part.column("wanted").to_numpy(zero_copy_only=False).astype(bool)[owners(offsets)], 2)
-        gram, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        n = np.bincount(place, minlength=len(gram))
-        n_wanted = np.bincount(place[wanted], minlength=len(gram))
-        ranges, first = np.unique(gram >> np.int64(63 - bits), return_index=True)
-        lists = _lists(np.append(first, len(gram)), gram, n_wanted, n - n_wanted)
-        yield pa.RecordBatch.from_arrays([pa.array(ranges), pa.array(np.full(len(ranges), block[start])), *lists], ["range", "block", "gram", "wanted", "background"])
+def _pack(values: np.ndarray) -> bytes:
+    """Compress rows of 64-bit numbers, with all their first bytes together, then all second ones, and so on."""
+    digits = np.ascontiguousarray(values).view(np.uint8).reshape(*values.shape, 8)
+    return pa.compress(digits.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(column: pa.ChunkedArray, sizes: np.ndarray, rows: int) -> np.ndarray:
+    """The numbers of all entries of a column side by side."""
+    parts = [np.zeros((rows, 0), np.int64)]
+    for data, n in zip(column, sizes.tolist(), strict=True):
+        digits = np.frombuffer(pa.decompress(data.as_buffer(), rows * n * 8, "zstd"), np.uint8).reshape(rows, 8, n)
+        parts.append(np.ascontiguousarray(digits.transpose(0, 2, 1)).view(np.int64)[..., 0])
+    return np.concatenate(parts, axis=1)
+
+
+class _Block:
+    """The documents of one block, and how often wanted and other ones have each word and pair."""
 
+    def __init__(self, row: pa.Table, text: str):
+        self.docs = pa.ipc.open_stream(row.column("docs")[0].as_buffer()).read_all().combine_chunks()
+        ids, marked = row.column("ids")[0].values, row.column("wanted")[0].values
+        self.wanted = np.zeros(len(ids), bool) if marked is None else pc.is_in(ids, marked).to_numpy(zero_copy_only=False)
+        self.words, pairs, self.offsets = _grams(self.docs.column(text).combine_chunks())
+        self.owner = np.tile(owners(self.offsets), 2)
+        self.gram, self.place = np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
+        side = self.wanted[self.owner]
+        self.totals = np.stack([np.bincount(self.place[s], minlength=len(self.gram)) for s in (side, ~side)])
 
-def _lists(offsets: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v, pa.int64())) for v in values]
+    def counts_elsewhere(self, shared: np.ndarray) -> np.ndarray:
+        """For each word, then each pair, how often all other documents have it: wanted ones, then the rest."""
+        totals = np.where(shared.any(axis=0), shared, self.totals)
+        _, same, n = np.unique(self.owner * len(self.gram) + self.place, return_inverse=True, return_counts=True)
+        own, side = n[same], self.wanted[self.owner]
+        return totals[:, self.place] - np.stack([own * side, own * ~side])
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return table.column(name).combine_chunks().flatten().to_numpy()
+def _count(block: _Block, number: pa.Scalar, bits: int) -> pa.Table:
+    """The counts of a block, one row for each range of fingerprints."""
+    ranges, first = np.unique(block.gram >> np.int64(63 - bits), return_index=True)
+    ends = np.append(first, len(block.gram))[1:]
+    packed = [_pack(np.stack([np.diff(block.gram[a:b], prepend=0), *block.totals[:, a:b]])) for a, b in zip(first, ends, strict=True)]
+    return pa.table([pa.array(ranges), pa.repeat(number, len(ranges)), pa.array(ends - first), pa.array(packed, pa.binary())], ["range", "block", "n", "counts"])
 
 
 def _add_up(counts: pa.Table) -> pa.Table:
-    """The totals of one range, for each block that shares them; its words are summed in the first row."""
-    gram, place, n = np.unique(_flat(counts, "gram"), return_inverse=True, return_counts=True)
-    totals = [np.bincount(place, _flat(counts, c), len(gram)).astype(np.int64) for c in ("wanted", "background")]
-    shared = n[place] > 1
-    lengths = counts.column("gram").combine_chunks().value_lengths().to_numpy()
-    kept = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(lengths)])]
-    at, is_word = place[shared], gram % 2 == 0
-    sums = np.zeros((3, len(counts)), np.int64)
-    sums[:, 0] = is_word.sum(), *(t[is_word].sum() for t in totals)
-    return pa.table([counts.column("block"), *_lists(kept, gram[at], *(t[at] for t in totals)), *map(pa.array, sums)], ["block", "gram", "all_wanted", "all_background", *_SUMS])
-
-
-def _counts_elsewhere(grams: np.ndarray, offsets: np.ndarray, wanted: np.ndarray, known: pa.Table) -> np.ndarray:
-    """For each position, how often all other documents have its gram: wanted ones, then the rest."""
-    owner = owners(offsets)
-    gram, place = np.unique(grams, return_inverse=True)
-    totals = np.stack([np.bincount(place[wanted[owner] == side], minlength=len(gram)) for side in (True, False)])
-    given = _flat(known, "gram")
-    at = np.searchsorted(gram, given)
-    found = np.flatnonzero(at < len(gram))
-    found = found[gram[at[found]] == given[found]]
-    for row, name in enumerate(("all_wanted", "all_background")):
-        totals[row, at[found]] = _flat(known, name)[found]
-    _, same, n = np.unique(owner * len(gram) + place, return_inverse=True, return_counts=True)
-    own = n[same]
-    return totals[:, place] - np.stack([own * wanted[owner], own * ~wanted[owner]])
-
-
-def _mean_losses(column: pa.Array, wanted: np.ndarray, known: pa.Table, sizes: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each block, the totals of one range, or 0 where no other block has the word; its words are summed in the first row."""
+    sizes = counts.column("n").to_numpy()
+    ends = np.cumsum(sizes)
+    steps, *numbers = _unpack(counts.column("counts"), sizes, 3)
+    sums = np.cumsum(steps)
+    before = np.concatenate([[0], sums])[ends - sizes]
+    gram, place, n = np.unique(sums - np.repeat(before, sizes), return_inverse=True, return_counts=True)
+    totals = np.stack([np.bincount(place, c, len(gram)) for c in numbers]).astype(np.int64)
+    shared = totals[:, place] * (n[place] > 1)
+    packed = [_pack(shared[:, b - k : b]) for b, k in zip(ends, sizes, strict=True)]
+    words = np.zeros((3, len(counts)), np.int64)
+    is_word = gram % 2 == 0
+    words[:, 0] = is_word.sum(), *(t[is_word].sum() for t in totals)
+    return pa.table([*(counts.column(c) for c in ("range", "block", "n")), pa.array(packed, pa.binary()), *map(pa.array, words)], ["range", "block", "n", "totals", *_SUMS])
+
+
+def _mean_losses(block: _Block, elsewhere: np.ndarray, sizes: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text, and its mean loss under both models."""
-    words, pairs, offsets = _grams(column)
-    length = np.diff(offsets)
-    single, double = (_counts_elsewhere(g, offsets, wanted, known) for g in (words, pairs))
-    before = np.arange(len(words)) - 1
+    offsets, length = block.offsets, np.diff(block.offsets)
+    owner = owners(offsets)
+    single, double = np.split(elsewhere, 2, axis=1)
+    before = np.arange(len(block.words)) - 1
     before[offsets[:-1][length > 0]] = offsets[1:][length > 0] - 1
-    chance = (single.sum(axis=0) + 1) / ((sizes.sum() - length)[owners(offsets)] + vocabulary + 1)
+    chance = (single.sum(axis=0) + 1) / ((sizes.sum() - length)[owner] + vocabulary + 1)
     out = []
-    for side, mine in enumerate((wanted, ~wanted)):
+    for side, mine in enumerate((block.wanted, ~block.wanted)):
         own = chance
-        for count, total in ((single[side], (sizes[side] - length * mine)[owners(offsets)]), (double[side], single[side][before])):
+        for count, total in ((single[side], (sizes[side] - length * mine)[owner]), (double[side], single[side][before])):
             own = np.where(total > 0, (count / np.maximum(total, 1) + own) / 2, own)
         out.append(group_sums(-np.log2(own), offsets) / np.maximum(length, 1))
     return length, *out
@@ -150,31 +163,46 @@ def score(docs: DataFrame, wanted: DataFrame, id_column: str = "doc_id", text: s
     Texts whose id is in the table ``wanted`` make up the wanted model, all others the background.
     """
     work = Workspace(docs.sparkSession, "language-models")
-    others = F.struct(*(c for c in docs.columns if c != text)).alias("other")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), others)
-    ids = wanted.select(F.col(id_column).alias("id"), F.lit(True).alias("wanted")).distinct()
-    rows = texts.join(ids.hint("merge"), "id", "left").select("text", "other", F.coalesce("wanted", F.lit(False)).alias("wanted"))
 
     def deal(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        block = np.full(piece.num_rows, int.from_bytes(os.urandom(8)) >> 1)
-        yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(block)], [*piece.schema.names, "block"])
-
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(piece)
+        ids = piece.column(id_column)
+        row = {
+            "block": pa.array([int.from_bytes(os.urandom(8)) >> 1]),
+            "size": pa.array([pc.sum(pc.binary_length(piece.column(text))).as_py() or 0], pa.int64()),
+            "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+            "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+        }
+        yield pa.RecordBatch.from_pydict(row)
+
+    id_type = T.ArrayType(docs.schema[id_column].dataType)
+    blocks = T.StructType([T.StructField("block", T.LongType()), T.StructField("size", T.LongType()), T.StructField("ids", id_type), T.StructField("docs", T.BinaryType())])
     # Block numbers are random: once saved, they stay the same for both uses.
-    rows = work.save(map_slices(rows, deal, T.StructType([*rows.schema, T.StructField("block", T.LongType())])))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (size // _RANGE_BYTES).bit_length()
-    counted = map_slices(rows.select("block", "text", "wanted"), lambda piece: _count_block(piece, bits), _COUNTS)
+    blocks = work.save(map_slices(docs, deal, blocks, text))
+    # An id counts once for each block, however many rows have it.
+    listed = blocks.select("block", F.explode(F.array_distinct("ids")).alias("id"))
+    marked = listed.join(wanted.select(F.col(id_column).alias("id")), "id", "left_semi").groupBy("block").agg(F.collect_list("id").alias("wanted"))
+    rows = blocks.join(work.save(marked), "block", "left").select("block", "ids", "wanted", "docs")
+
+    bits = ((blocks.agg(F.sum("size")).first()[0] or 0) // _RANGE_BYTES).bit_length()
+    counted = rows.groupBy("block").applyInArrow(lambda row: _count(_Block(row, text), row.column("block")[0], bits), _COUNTS)
     totals = work.save(counted.groupBy("range").applyInArrow(_add_up, _TOTALS))
     vocabulary, *sizes = (n or 0 for n in totals.agg(*(F.sum(c) for c in _SUMS)).first())
     sizes = np.array(sizes)
 
-    def judge(texts: pa.Table, known: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        marked = texts.column("wanted").to_numpy().astype(bool)
-        length, good, rest = _mean_losses(texts.column("text").combine_chunks(), marked, known, sizes, vocabulary)
-        losses = [pa.array(v, mask=length == 0) for v in (good, rest, good - rest)]
-        return pa.table([texts.column("other"), pa.array(length), *losses], ["other", *_LOSSES.names])
+    taken = {text.lower(), *_LOSSES.names}
+    schema = T.StructType([*(f for f in docs.schema if f.name.lower() not in taken), *_LOSSES])
+    arrow = to_arrow_schema(schema)
+
+    def judge(row: pa.Table, known: pa.Table) -> pa.Table:
+        block, known = _Block(row, text), known.sort_by("range")
+        shared = _unpack(known.column("totals"), known.column("n").to_numpy(), 2)
+        length, good, rest = _mean_losses(block, block.counts_elsewhere(shared), sizes, vocabulary)
+        losses = [pa.array(length), *(pa.array(v, mask=length == 0) for v in (good, rest, good - rest))]
+        kept = [block.docs.column(name) for name in arrow.names[: -len(losses)]]
+        return pa.table([*kept, *losses], arrow.names).cast(arrow)
 
-    known = totals.select("block", "gram", "all_wanted", "all_background")
-    judged = rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(judge, T.StructType([rows.schema["other"], *_LOSSES]))
-    return judged.select(*(F.col("other")[c].alias(c) for c in docs.columns if c != text and c not in _LOSSES.names), *_LOSSES.names)
+    known = totals.select("block", "range", "n", "totals")
+    return rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(judge, schema)

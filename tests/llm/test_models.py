@@ -109,3 +109,18 @@ def test_losses_tell_texts_with_many_characters_apart(spark):
     found = lm_score.score(docs, docs.where("doc_id % 2 = 0 and doc_id < 150"))
     apart = found.where("doc_id >= 150").groupBy(F.col("doc_id") % 2).agg(F.min("loss_difference"), F.max("loss_difference")).orderBy(F.col("doc_id") % 2).collect()
     assert apart[0][2] < apart[1][1] - 0.5
+
+
+def test_losses_of_odd_rows(spark):
+    # Made-up rows: one text repeated under one id, rows without an id, a very long text, and column names that clash.
+    long = "far away words " * 300_000
+    texts = [(1, "a b c"), (1, "a b c"), (2, long), (None, "a b"), (None, None), (3, "")]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(texts)], "doc_id long, text string, block int")
+    docs = docs.selectExpr("*", "'old' as N_Scored", "timestamp'2024-01-02 03:04:05' as `crawl date`", "array(block) as ids")
+    found = lm_score.score(docs.repartition(3), docs.where("doc_id = 1"))
+    assert found.columns == ["doc_id", "block", "crawl date", "ids", "n_scored", "wanted_loss", "background_loss", "loss_difference"]
+    rows = found.orderBy("block").collect()
+    assert [r.n_scored for r in rows] == [4, 4, 900_001, 3, 0, 0]
+    assert rows[0][4:] == rows[1][4:]
+    assert rows[0].loss_difference < 0 < rows[2].loss_difference
+    assert {(r["crawl date"].isoformat(), tuple(r.ids) == (r.block,)) for r in rows} == {("2024-01-02T03:04:05", True)}
