@@ -7,6 +7,7 @@ literals: every point is scored in generated code and the points are never shuff
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,11 @@ from coverstats.operators.ranking import top_n_per_group
 from coverstats.session import ship_package
 from coverstats.sources.points import coords
 
+# Values that one task may sort to end the selection of the k-th largest one.
+_SORTED_AT_MOST = 10_000
+# Steps of the range in which values are counted before that.
+_STEPS = 1024
+
 
 @dataclass(frozen=True)
 class Center:
@@ -92,12 +98,31 @@ def uncovered(points: DataFrame, centers: list[Center], dim: int, radius: float)
 def kth_largest(values: DataFrame, col: str, k: int):
     """The k-th largest value counting duplicates (the smallest if fewer), or None if empty.
 
-    A bounded top-k: each task keeps its k largest values, so nothing is fully sorted.
+    While more than ``_SORTED_AT_MOST`` values may come before it, the values are counted in steps of
+    their range, and the search goes on in the step that holds the wanted one. Then a bounded
+    top-k finishes, so no task holds k rows. Values must be finite numbers.
     """
     if k < 1:
         raise ValueError("k must be >= 1")
-    top = values.select(col).orderBy(F.col(col).desc()).limit(k)
-    return top.agg(F.min(col)).collect()[0][0]
+    v = F.col(col)
+    values = values.select(v).where(v.isNotNull())
+    within = values
+    if k > _SORTED_AT_MOST:
+        n, low, high = values.agg(F.count(v), F.min(v), F.max(v)).first()
+        if n <= k:
+            return low
+        while k > _SORTED_AT_MOST:
+            if low == high:
+                return low
+            if not math.isfinite(high - low):
+                raise ValueError(f"{col} must be finite")
+            step = F.least(F.floor((v - F.lit(low)) / F.lit(high - low) * _STEPS), F.lit(_STEPS - 1))
+            for _, n, low, high in sorted(within.groupBy(step).agg(F.count(v), F.min(v), F.max(v)).collect(), reverse=True):
+                if n >= k:
+                    break
+                k -= n
+            within = values.where(v.between(F.lit(low), F.lit(high)))
+    return within.orderBy(v.desc()).limit(k).agg(F.min(v)).first()[0]
 
 
 def objective_value(points: DataFrame, centers: list[Center], dim: int, z: int) -> float:
@@ -337,12 +362,15 @@ def clusters(points: DataFrame, centers: list[Center], dim: int, z: int) -> Data
     """``point_id, center_rank, distance, is_outlier``: every point with its nearest center.
 
     The ``z`` points farthest from their centers are outliers, smaller ids first on equal
-    distances. Only the last of them reaches the driver.
+    distances. Only the distance and id of the last of them reach the driver.
     """
     found = nearest_center(points, centers, dim)
-    far_first = F.struct((-F.col("distance")).alias("d"), F.col("point_id").alias("id"))
-    last = found.select(far_first.alias("key")).orderBy("key").limit(z).agg(F.max("key").alias("key")).collect()[0]["key"]
-    outlier = F.lit(False) if last is None else far_first <= F.struct(F.lit(last["d"]).alias("d"), F.lit(last["id"]).alias("id"))
+    distance, outlier = F.col("distance"), F.lit(False)
+    least = kth_largest(found, "distance", z) if z else None
+    if least is not None:
+        farther = found.where(distance > F.lit(least)).count()
+        last = kth_largest(found.where(distance == F.lit(least)).select((-F.col("point_id")).alias("low")), "low", z - farther)
+        outlier = (distance > F.lit(least)) | ((distance == F.lit(least)) & (F.col("point_id") <= F.lit(-last)))
     return found.withColumn("is_outlier", outlier)
 
 

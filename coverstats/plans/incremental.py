@@ -2,15 +2,15 @@
 
 Both tables live in a folder and follow one protocol:
 
-- ``state/<commit>``: what a pass added to the state (new product-customer pairs with the batch
-  that first had them, or a batch's word counts);
+- ``state/<commit>``: what a pass added to the state (product-customer pairs that are new, or now
+  known from an earlier day, or a batch's word counts);
 - ``table/<commit>``: the merged table after the pass;
 - ``log/<commit>``: written last, with the batches of the pass and how many rows each had.
 
 Commits are numbered in the order in which they happen, and the table of the last commit is
 the current one, so batches may arrive in any order. A batch is merged if the log does not have
 it, or has it with fewer rows than it has now: a day that was still filling is merged again,
-which adds only what is new. Applying a batch twice changes nothing, and a run that stopped
+which adds only what is new. Rows without a batch are a batch of their own. Applying a batch twice changes nothing, and a run that stopped
 resumes at the first batch without a record.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverstats.operators.retail import customer_purchases
@@ -53,7 +53,7 @@ class BatchLog:
         """Batches of ``rows`` with rows that the log does not have yet, in order, with their sizes."""
         known = self.last_rows()
         sizes = rows.groupBy(batch_col).count().orderBy(batch_col).collect()
-        return [(b, n) for b, n in sizes if b is not None and (b not in known or known[b]["n_rows"] < n)]
+        return [(b, n) for b, n in sizes if b not in known or known[b]["n_rows"] < n]
 
     def commit(self, batches: list[tuple], number: int) -> None:
         rows = self.spark.createDataFrame([(b, n, number) for b, n in batches], self.schema)
@@ -67,7 +67,7 @@ class BatchLog:
 
 
 POPULARITY_SCHEMA = "product_id string, popularity bigint"
-PAIRS_SCHEMA = "product_id string, customer bigint, batch date"
+PAIRS_SCHEMA = "product_id string, customer bigint, batch date, is_new boolean"
 
 
 def upsert_popularity(invoices: DataFrame, root: str, time_col: str = "loaded_at", batches_per_pass: int = 512) -> DataFrame:
@@ -82,35 +82,51 @@ def upsert_popularity(invoices: DataFrame, root: str, time_col: str = "loaded_at
     pending = log.pending(invoices.select(day.alias("batch")), "batch")
     for i in range(0, len(pending), batches_per_pass):
         group = pending[i : i + batches_per_pass]
-        days = [b for b, _ in group]
-        # The range on the stored column reaches the scan; the list of days is exact.
-        end = days[-1] + datetime.timedelta(days=1)
-        rows = invoices.where((F.col(time_col) >= F.lit(days[0])) & (F.col(time_col) < F.lit(end)) & day.isin(days))
-        pairs = customer_purchases(rows.withColumn("batch", day)).groupBy("product_id", "customer").agg(F.min("batch").alias("batch"))
+        rows = invoices.where(_on_days(time_col, [b for b, _ in group]))
+        keys = ["product_id", "customer"]
+        pairs = customer_purchases(rows.withColumn("batch", day)).groupBy(*keys).agg(F.min("batch").alias("batch"), F.lit(True).alias("is_new"))
         seen = _committed_pairs(spark, log)
         if seen is not None:
-            pairs = pairs.join(seen, ["product_id", "customer"], "left_anti")
+            seen = seen.groupBy(*keys).agg(F.min("batch").alias("first"), F.lit(False).alias("is_new"))
+            earlier = F.col("batch") < F.coalesce("first", F.lit(datetime.date.max))
+            pairs = pairs.drop("is_new").join(seen, keys, "left").where(F.col("is_new").isNull() | earlier)
+            pairs = pairs.select(*keys, "batch", F.col("is_new").isNull().alias("is_new"))
         number = (log.commits() or [0])[-1] + 1
         pairs.write.mode("overwrite").parquet(log.path("state", number))
-        added = spark.read.schema(PAIRS_SCHEMA).parquet(log.path("state", number)).groupBy("product_id").agg(F.count("*").alias("popularity"))
+        added = spark.read.schema(PAIRS_SCHEMA).parquet(log.path("state", number)).where("is_new").groupBy("product_id").agg(F.count("*").alias("popularity"))
         table = log.latest_table(POPULARITY_SCHEMA).unionByName(added).groupBy("product_id").agg(F.sum("popularity").alias("popularity"))
         table.write.mode("overwrite").parquet(log.path("table", number))
         log.commit(group, number)
     return log.latest_table(POPULARITY_SCHEMA)
 
 
+def _on_days(time_col: str, days: list) -> Column:
+    """Rows of the given days; None stands for rows without a time."""
+    dated = [d for d in days if d is not None]
+    chosen = F.col(time_col).isNull() if None in days else F.lit(False)
+    if dated:
+        # The range on the stored column reaches the scan; the list of days is exact.
+        end = dated[-1] + datetime.timedelta(days=1)
+        chosen |= (F.col(time_col) >= F.lit(dated[0])) & (F.col(time_col) < F.lit(end)) & F.to_date(time_col).isin(dated)
+    return chosen
+
+
 def _committed_pairs(spark: SparkSession, log: BatchLog) -> DataFrame | None:
-    """Every pair counted by a committed pass, with the day that first had it."""
+    """Every pair counted by a committed pass, with its first day among the days merged by then.
+
+    A pair comes again with each earlier day that was merged later.
+    """
     commits = log.commits()
     return spark.read.schema(PAIRS_SCHEMA).parquet(*(log.path("state", c) for c in commits)) if commits else None
 
 
 def popularity_as_of(root: str, spark: SparkSession, batch) -> DataFrame:
-    """The popularity table from the pairs first counted on days up to ``batch``."""
+    """The popularity table from the pairs bought on days up to ``batch``, in whatever order these were merged."""
     pairs = _committed_pairs(spark, BatchLog(spark, root, "date"))
     if pairs is None:
         return spark.createDataFrame([], POPULARITY_SCHEMA)
-    return pairs.where(F.col("batch") <= F.lit(batch)).groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
+    known = pairs.where(F.col("batch") <= F.lit(batch)).select("product_id", "customer").distinct()
+    return known.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -126,7 +142,7 @@ def upsert_word_counts(lines: DataFrame, root: str, batch_col: str = "source") -
     known = log.last_rows()
     for b, n in log.pending(lines, batch_col):
         number = (log.commits() or [0])[-1] + 1
-        word_counts(lines.where(F.col(batch_col) == F.lit(b))).write.mode("overwrite").parquet(log.path("state", number))
+        word_counts(lines.where(F.col(batch_col).eqNullSafe(F.lit(b)))).write.mode("overwrite").parquet(log.path("state", number))
         changes = spark.read.schema(WORD_COUNT_SCHEMA).parquet(log.path("state", number))
         if b in known:
             before = spark.read.schema(WORD_COUNT_SCHEMA).parquet(log.path("state", known[b]["commit"]))

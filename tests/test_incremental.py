@@ -57,3 +57,25 @@ def test_word_count_upsert_resumes(spark, sf0001, workdir):
     incremental.upsert_word_counts(lines.where(F.col("source") == sources[0]), root)
     full = incremental.upsert_word_counts(lines, root)
     assert rows(full) == rows(word_counts(lines))
+
+
+def test_days_merged_late_count_from_their_own_day(spark, workdir):
+    # Made-up purchases: customer 7 buys A on two days, the later one is merged first; one row has no day.
+    lines = [("A", "2024-01-10", 7), ("A", "2024-01-10", 8), ("A", "2024-01-05", 7), ("B", None, 7)]
+    inv = spark.createDataFrame(lines, "product_id string, day string, customer_id long").selectExpr(
+        "'t' as transaction_id", "product_id", "1 as quantity", "string(customer_id) as customer_id", "'Italy' as country", "timestamp(day) as loaded_at"
+    )
+    root = os.path.join(workdir, "late")
+    incremental.upsert_popularity(inv.where("loaded_at >= '2024-01-10'"), root)
+    assert rows(incremental.upsert_popularity(inv, root)) == [("A", 2), ("B", 1)]
+    assert rows(incremental.upsert_popularity(inv, root)) == [("A", 2), ("B", 1)]
+    as_of = [rows(incremental.popularity_as_of(root, spark, F.to_date(F.lit(f"2024-01-{d:02}")))) for d in (4, 6, 10)]
+    assert as_of == [[], [("A", 1)], [("A", 2)]]
+
+
+def test_lines_without_a_source_are_counted_once(spark, workdir):
+    lines = spark.createDataFrame([("s", 1, "a b"), (None, 1, "b c"), (None, 2, "c")], "source string, line_no int, line string")
+    lines = lines.withColumn("text", F.col("line"))
+    root = os.path.join(workdir, "unnamed")
+    incremental.upsert_word_counts(lines, root)
+    assert rows(incremental.upsert_word_counts(lines, root)) == [("a", 1), ("b", 2), ("c", 2)]
