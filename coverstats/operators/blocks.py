@@ -262,9 +262,9 @@ def weigh(blocks: Blocks, boxes: DataFrame, covers: dict[int, Cover]) -> DataFra
 
 @dataclass
 class Heaviest:
-    """The heaviest balls of some runs of points, heaviest first, with their places and the runs' boxes.
+    """The heaviest balls of some runs of points, heaviest first, with their places, the runs' boxes and their points.
 
-    Where not ``sure``, some balls of the run have lost weight since, and none of them comes before the one
+    Where not ``sure``, some balls of the run may have lost weight since, and none of them comes before the one
     given. Runs not listed have no ball that comes before the last one if the list is not ``whole``.
     """
 
@@ -273,6 +273,8 @@ class Heaviest:
     at: np.ndarray
     lo: np.ndarray
     hi: np.ndarray
+    run_ids: list[np.ndarray]
+    run_x: list[np.ndarray]
     whole: bool
 
     def __post_init__(self):
@@ -286,6 +288,21 @@ class Heaviest:
         certain = self.sure[best] and self.weights[best] > 0 and (int(self.weights[best]), -int(self.ids[best])) >= self.last
         return best if certain else None
 
+    def doubtful(self, most: int) -> np.ndarray:
+        """Places of the heaviest runs that may hold the next center but are not sure."""
+        known = self.weights[self.sure].max(initial=1)
+        places = np.flatnonzero(~self.sure & (self.weights >= known))
+        return places[np.argsort(-self.weights[places], kind="stable")[:most]]
+
+    def correct(self, places: np.ndarray, weights: np.ndarray) -> None:
+        """Put in what all balls of the runs at ``places`` weigh now."""
+        ends = np.cumsum([len(self.run_ids[p]) for p in places])
+        for place, own in zip(places, np.split(weights, ends[:-1]), strict=True):
+            ids = self.run_ids[place]
+            best = np.lexsort((ids, -own))[0]
+            self.weights[place], self.ids[place], self.at[place] = own[best], ids[best], self.run_x[place][best]
+        self.sure[places] = True
+
     def cover(self, center: np.ndarray, cover: Cover) -> None:
         """Take account of a new center: it leaves balls alone that do not meet its reach, and empties those within it."""
         far = np.sqrt((np.maximum(center - self.lo, self.hi - center) ** 2).sum(axis=1))
@@ -301,15 +318,47 @@ def heaviest(blocks: Blocks, balls: DataFrame, most: int) -> dict[int, Heaviest]
     best = best.withColumn("n", F.row_number().over(Window.partitionBy("cover").orderBy(F.desc("best")))).where(F.col("n") <= most)
     at = F.slice("x", (F.array_position("ids", -F.col("best.low")).cast("int") - 1) * blocks.dim + 1, blocks.dim)
     box = F.slice("runs", F.col("run") * (2 * blocks.dim) + 1, 2 * blocks.dim)
+    ids = F.slice("ids", F.col("run") * RUN_ROWS + 1, RUN_ROWS).alias("run_ids")
+    x = F.slice("x", F.col("run") * (RUN_ROWS * blocks.dim) + 1, RUN_ROWS * blocks.dim).alias("run_x")
     # At most ``most`` rows a cover.
-    rows = blocks.table.join(F.broadcast(best), F.col("b") == F.col("q")).select("cover", "n", "best.*", F.concat(at, box).alias("places")).toPandas()
+    rows = blocks.table.join(F.broadcast(best), F.col("b") == F.col("q")).select("cover", "n", "best.*", F.concat(at, box).alias("places"), ids, x).toArrow().to_pandas()
     found = {}
     for cover, own in rows.sort_values("n").groupby("cover"):
-        at, lo, hi = np.split(np.stack(own["places"].to_list()), 3, axis=1)
-        found[int(cover)] = Heaviest(own["ball_weight"].to_numpy(), -own["low"].to_numpy(), at, lo, hi, len(own) < most)
+        at, lo, hi = (part.copy() for part in np.split(np.stack(own["places"].to_list()), 3, axis=1))
+        run_x = [x.reshape(-1, blocks.dim) for x in own["run_x"]]
+        found[int(cover)] = Heaviest(own["ball_weight"].to_numpy(copy=True), -own["low"].to_numpy(), at, lo, hi, own["run_ids"].to_list(), run_x, len(own) < most)
     return found
 
 
+def weigh_some(blocks: Blocks, covers: dict[int, Cover], centers: dict[int, np.ndarray]) -> dict[int, tuple[int, np.ndarray]]:
+    """For each cover, the chosen weight of all points, and of those in the balls around some ``centers``.
+
+    One pass over the blocks. The centers are few: they go to every task, and their weights to Spark's driver.
+    """
+
+    dim = blocks.dim
+
+    def run(frames):
+        sums = {n: np.zeros(len(q) + 1, np.int64) for n, q in centers.items()}
+        for pdf in frames:
+            for r in pdf.itertuples():
+                x = r.x.reshape(-1, dim)
+                for n, q in centers.items():
+                    own = covers[n].chosen(x)
+                    gap = np.sqrt((np.maximum(0.0, np.maximum(r.lo - q, q - r.hi)) ** 2).sum(axis=1))
+                    near = np.flatnonzero(gap <= covers[n].radius * (1.0 + _MARGIN))
+                    sums[n][0] += r.weights[own].sum()
+                    if len(near) and own.any():
+                        sums[n][near + 1] += _weights_within(q[near], x[own], [covers[n].radius], r.weights[own][None, :])[0]
+        for n, found in sums.items():
+            yield pd.DataFrame({"cover": np.int32(n), "place": np.arange(len(found)), "part": found})
+
+    ship_package(blocks.table.sparkSession)
+    parts = blocks.table.select("lo", "hi", "weights", "x").mapInPandas(run, "cover int, place bigint, part bigint")
+    found = parts.groupBy("cover", "place").agg(F.sum("part").alias("part")).toArrow().to_pandas().sort_values("place")
+    return {int(n): (int(own["part"].iloc[0]), own["part"].to_numpy()[1:]) for n, own in found.groupby("cover")}
+
+
 def ball_weights(points: DataFrame, radius: float, dim: int) -> DataFrame:
     """``id, ball_weight``: total weight of the points within ``radius`` of each point, itself included.
 
