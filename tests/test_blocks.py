@@ -39,3 +39,23 @@ def test_weights_within_decides_pairs_at_the_edge_exactly():
         weights = rng.integers(0, 9, size=1500)
         for r in (0.0, 5.0 * scale, 13.0 * scale):
             assert weights_within(a, b, r, weights).tolist() == ((distance_block(a, b) <= r) @ weights).tolist()
+
+
+def test_no_points_are_shuffled_to_weigh_balls(spark, capsys):
+    x = np.random.default_rng(4).normal(size=(5000, 3))
+    with Workspace(spark, "test-blocks") as ws:
+        blocks, covers = bl.pack(_points(spark, x), 3, ws), {0: bl.Cover(1.0, rest=True)}
+        bl.weigh(blocks, bl.chosen_boxes(blocks, covers), covers).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan
+    assert "Exchange" not in plan
+
+
+def test_far_points_found_apart(spark):
+    x = np.random.default_rng(5).normal(size=(4000, 2))
+    x[::400] = [[100.0 * i, -300.0 * i] for i in range(1, 11)]
+    with Workspace(spark, "test-blocks") as ws:
+        blocks = bl.pack(_points(spark, x), 2, ws)
+        assert 310.0 < bl.apart(blocks, 10) <= np.hypot(100.0, 300.0)
+        assert bl.apart(blocks, 12) < 10.0
+        assert bl.apart(blocks, 4001) == 0.0
