@@ -2,7 +2,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from coverstats.operators import blocks as bl
-from coverstats.operators.kernels import distance_block, weights_within
+from coverstats.operators import kcenter
+from coverstats.operators.kernels import distance_block, greedy_search, weights_within
 from coverstats.operators.workspace import Workspace
 
 
@@ -59,3 +60,15 @@ def test_far_points_found_apart(spark):
         assert 310.0 < bl.apart(blocks, 10) <= np.hypot(100.0, 300.0)
         assert bl.apart(blocks, 12) < 10.0
         assert bl.apart(blocks, 4001) == 0.0
+
+
+def test_hopeless_radii_are_counted_but_not_tried(spark, monkeypatch):
+    tried = []
+    cover = kcenter._cover
+    monkeypatch.setattr(kcenter, "_cover", lambda blocks, total, k, radii, *more: tried.extend(radii) or cover(blocks, total, k, radii, *more))
+    x = np.array([[0.0], [1.0], [1000.0], [2000.0], [3000.0]])
+    found = kcenter.kcenter_search(_points(spark, x), 1, 2, 1)
+    plain = greedy_search(x, np.ones(5, dtype=np.int64), 2, 1, 0.0)
+    assert (found.initial_guess, found.final_guess, found.n_guesses) == (plain.initial_guess, plain.final_guess, plain.n_guesses)
+    assert [p.id for p in found.centers] == plain.centers
+    assert min(tried) > 100.0
