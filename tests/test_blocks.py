@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -72,3 +74,40 @@ def test_hopeless_radii_are_counted_but_not_tried(spark, monkeypatch):
     assert (found.initial_guess, found.final_guess, found.n_guesses) == (plain.initial_guess, plain.final_guess, plain.n_guesses)
     assert [p.id for p in found.centers] == plain.centers
     assert min(tried) > 100.0
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    with Workspace(spark, "test-shuffles") as ws:
+        before = {f.getName() for f in _java_list(spark, files.getAllFiles())}
+        saved = ws.save(spark.range(10_000).repartition(7, "id"))
+        for _ in range(50):
+            new = {f.getName() for f in _java_list(spark, files.getAllFiles())} - before
+            if not any(name.startswith("shuffle_") for name in new):
+                break
+            time.sleep(0.1)
+        assert not [name for name in new if name.startswith("shuffle_")]
+        assert saved.count() == 10_000
+
+
+def _java_list(spark, found):
+    return spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found)
+
+
+def _clusters_and_scattered(size):
+    rng = np.random.default_rng(6)
+    return np.concatenate([rng.normal(size=(size, 3)), 60.0 + rng.normal(size=(size, 3)), rng.uniform(-1000.0, 1000.0, size=(size // 10, 3))])
+
+
+def test_balls_of_scattered_points_are_weighed_exactly(spark):
+    x = _clusters_and_scattered(15_000)
+    for radius in (2.0, 104.0, 700.0):
+        found = bl.ball_weights(_points(spark, x), radius, 3).where("id % 97 = 0").orderBy("id").collect()
+        assert [r["ball_weight"] for r in found] == (distance_block(x[::97], x) <= radius).sum(axis=1).tolist()
+
+
+def test_radii_that_cannot_cover_scattered_points_are_told(spark):
+    with Workspace(spark, "test-blocks") as ws:
+        blocks = bl.pack(_points(spark, _clusters_and_scattered(15_000)), 3, ws)
+        assert bl.uncoverable(blocks, 2, 50, [10.0, 100.0, 2000.0, 4000.0]) == 2
+        assert bl.uncoverable(blocks, 2, 50, [4000.0]) == 0
