@@ -146,21 +146,19 @@ def kcenter_weighted(spark: SparkSession, tables_dir: str, k: int = 9, z: int =
 
 def kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 9, z: int = 300) -> DataFrame:
     """Diagnostics of the unit-weight search: guesses, objective and diameters."""
-    pts = feature_points(spark, tables_dir, unit_weights=True).persist()
-    try:
-        res = kc.kcenter_search(pts, FEATURE_DIM, k, z, 0.0)
-        centers = [geo.Center(p.rank, p.id, p.coords) for p in res.centers]
-        n = pts.count()
-        obj = geo.objective_value(pts, centers, FEATURE_DIM, z) if centers else 0.0
-        d_in = geo.diameter_value(pts, FEATURE_DIM) if n >= 2 else 0.0
-        cpts = spark.createDataFrame(
-            [(p.id, *p.coords) for p in res.centers],
-            ", ".join(["id bigint"] + [f"x{i} double" for i in range(FEATURE_DIM)]),
-        )
-        d_c = geo.diameter_value(cpts, FEATURE_DIM) if len(centers) >= 2 else 0.0
-        row = (n, k, z, res.initial_guess, res.final_guess, res.n_guesses, obj, d_in, d_c)
-    finally:
-        pts.unpersist()
+    # Read again for each figure: a cached copy would take up memory or disk throughout the search, which keeps its own.
+    pts = feature_points(spark, tables_dir, unit_weights=True)
+    res = kc.kcenter_search(pts, FEATURE_DIM, k, z, 0.0)
+    centers = [geo.Center(p.rank, p.id, p.coords) for p in res.centers]
+    n = pts.count()
+    obj = geo.objective_value(pts, centers, FEATURE_DIM, z) if centers else 0.0
+    d_in = geo.diameter_value(pts, FEATURE_DIM) if n >= 2 else 0.0
+    cpts = spark.createDataFrame(
+        [(p.id, *p.coords) for p in res.centers],
+        ", ".join(["id bigint"] + [f"x{i} double" for i in range(FEATURE_DIM)]),
+    )
+    d_c = geo.diameter_value(cpts, FEATURE_DIM) if len(centers) >= 2 else 0.0
+    row = (n, k, z, res.initial_guess, res.final_guess, res.n_guesses, obj, d_in, d_c)
     return spark.createDataFrame(
         [row],
         "n bigint, k int, z bigint, initial_guess double, final_guess double, n_guesses int, "

@@ -42,3 +42,18 @@ def test_direct_search_summary_and_outliers(spark, sf0001):
     assert s["input_diameter"] == kernels.distance_block(x, x).max()
     outliers = geometry_jobs.kcenter_outlier_points(spark, sf0001, k=3, z=10).collect()
     assert {r["point_id"] for r in outliers} == {p[0] for p, d in zip(points, nearest) if d > 3.0 * last}
+
+
+def test_the_search_behind_a_summary_runs_without_a_cached_copy_of_the_points(spark, workdir, monkeypatch):
+    points = spark.range(40).selectExpr("id AS point_id", "1L AS weight", "transform(sequence(1, 8), i -> sin(id * i)) AS vec")
+    points.write.parquet(f"{workdir}/feature_points.parquet")
+    search, cached = geometry_jobs.kc.kcenter_search, []
+
+    def watched(points, *args):
+        cached.append(points.is_cached)
+        return search(points, *args)
+
+    monkeypatch.setattr(geometry_jobs.kc, "kcenter_search", watched)
+    row = geometry_jobs.kcenter_summary(spark, workdir, k=3, z=2).first()
+    assert cached == [False]
+    assert row["n"] == 40 and row["center_diameter"] <= row["input_diameter"] and row["input_diameter"] > 0
